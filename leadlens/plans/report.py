@@ -52,6 +52,7 @@ def source_totals(leads: DataFrame, as_of: dt.date) -> DataFrame:
         "month_leads": X.count_where(in_month),
         "month_active": X.count_where(in_month & X.is_active()),
         "month_handed_off": X.count_where(in_month & F.col("was_handed_off")),
+        "total": F.count("*"),
         **funnel_columns(),
         **hot_columns(),
     }
