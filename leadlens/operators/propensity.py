@@ -23,8 +23,9 @@ from leadlens.functions import columns as X
 
 CATEGORICAL = ("source_key", "stage_key", "status_key")
 NUMERIC = ("ai", "log_calls", "log_chats", "crm_probability", "crm_probability_missing", "weekday", "hour")
-# The win model must not see the CRM's probability it is compared with, nor
-# the disposition, which records the outcome itself.
+# The win model must not see the CRM's probability it is compared with; it
+# learns from the lead's current status and engagement instead, as a
+# stage-based CRM probability would.
 WON_NUMERIC = ("ai", "handed", "log_calls", "log_chats", "weekday", "hour")
 
 
@@ -87,7 +88,7 @@ def handoff_propensity(leads: DataFrame, as_of: dt.date, tz: str = C.REPORT_ZONE
 
 
 def won_pipeline() -> Pipeline:
-    return _pipeline("label", categorical=("source_key", "stage_key"), numeric=WON_NUMERIC)
+    return _pipeline("label", categorical=("source_key", "stage_key", "status_key"), numeric=WON_NUMERIC)
 
 
 def handoff_pipeline() -> Pipeline:
