@@ -72,7 +72,11 @@ def cost_per_lead(spend: DataFrame, clean: DataFrame) -> DataFrame:
     Sources match exactly; a source with spend but no leads gets 0 leads and
     a cost of 0.00 rather than a division error.
     """
-    counts = leads_per_stored_source(clean)
+    return cost_per_lead_from_counts(spend, leads_per_stored_source(clean))
+
+
+def cost_per_lead_from_counts(spend: DataFrame, counts: DataFrame) -> DataFrame:
+    """cost_per_lead with lead counts already aggregated per source (source, leads)."""
     joined = spend.join(counts, "source", "left")
     leads = F.coalesce(F.col("leads"), F.lit(0)).cast("bigint")
     cpl = F.coalesce(X.money(F.try_divide(F.col("spend"), leads)), F.lit(0).cast("decimal(18,2)"))

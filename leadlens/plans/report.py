@@ -25,7 +25,7 @@ from leadlens.operators.flow import FLOW_COUNTS, flow_counts
 from leadlens.operators.funnel import funnel_columns, hot_columns
 from leadlens.operators.kpis import headline_kpis
 from leadlens.operators.metrics import combine_rows
-from leadlens.operators.spend import cost_per_lead, resolve_spend
+from leadlens.operators.spend import cost_per_lead_from_counts, resolve_spend
 from leadlens.operators.trend import daily_trend
 
 REPORT_KEYS = (
@@ -136,7 +136,13 @@ def report_document(
     ventas = sorted_list(recent_handoffs(leads, cfg.handoff_list_size), "position", _detail_fields(), "detalle_ventas")
 
     spend = resolve_spend(payloads, fallback, as_of, tz)
-    paid = cost_per_lead(spend, leads).filter(F.col("source") == F.lit(cfg.paid_source)).select(
+    # Lead counts per source come from the per-source totals above (stored
+    # values and labels agree for every non-null source), so the history is
+    # not scanned again for them.
+    stored_counts = per_source.filter(F.col("source") != F.lit(C.NO_SOURCE_LABEL)).select(
+        "source", F.col("total").alias("leads")
+    )
+    paid = cost_per_lead_from_counts(spend, stored_counts).filter(F.col("source") == F.lit(cfg.paid_source)).select(
         F.struct(
             F.col("spend"), F.date_format("updated", "dd/MM/yyyy").alias("updated"),
             F.col("leads"), F.col("cpl"), F.col("is_live").alias("auto"),
