@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from leadlens import config as C
 from leadlens.functions import columns as X
+from leadlens.functions.session import ensure_checkpoint_dir
 from leadlens.operators.details import detail_columns
 from leadlens.operators.flow import FLOW_COUNTS, flow_count_columns
-from leadlens.operators.funnel import funnel_columns, hot_columns
+from leadlens.operators.funnel import hot_columns
 from leadlens.operators.kpis import DAY_MEASURES, measure_columns, reporting_days
 from leadlens.operators.spend import campaign_daily_spend
 from leadlens.plans.report import REPORT_KEYS, SANKEY_KEYS
@@ -77,14 +78,21 @@ def month_so_far(daily: DataFrame, keys: list[str], measures: list[str], start:
     return within.groupBy(*keys, "as_of").agg(*_sum(measures))
 
 
-def headline_sections(leads: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def daily_cube(leads: DataFrame) -> DataFrame:
+    """Every backfill measure per (source label, local day); null day included."""
+    measures = {
+        **measure_columns(F.lit(True), DAY_MEASURES),
+        "duplicate": X.count_where(X.is_duplicate()),
+        "won": X.count_where(F.col("odoo_won")),
+        **hot_columns(),
+        **{k: v for k, v in flow_count_columns().items() if k != "total"},
+    }
+    return leads.groupBy(F.col("source_label").alias("source"), "day").agg(*[v.alias(k) for k, v in measures.items()])
+
+
+def headline_sections(cube: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """hoy, ayer, mtd, pm_full and pm_mtd_leads for every as_of."""
-    every = F.lit(True)
-    daily = (
-        leads.filter(F.col("day").isNotNull())
-        .groupBy("day")
-        .agg(*[v.alias(k) for k, v in measure_columns(every, DAY_MEASURES).items()])
-    )
+    daily = cube.filter(F.col("day").isNotNull()).groupBy("day").agg(*_sum(list(DAY_MEASURES)))
     # A day feeds reporting days up to the end of the following month.
     fed = spread(daily, F.col("day"), F.last_day(F.add_months(X.local_month("day"), 1)), start, end)
     d, t = F.col("day"), F.col("as_of")
@@ -99,7 +107,7 @@ def headline_sections(leads: DataFrame, start: dt.date, end: dt.date) -> DataFra
     aggs += [total(conds[p], m).alias(f"{p}_{m}") for p in ("mtd", "prev_month") for m in ("leads", "handed_off", "calls", "chats")]
     aggs.append(total(prev_month & (d <= F.add_months(t, -1)), "leads").alias("same_span"))
     per_day = fed.groupBy("as_of").agg(*aggs)
-    days = reporting_days(leads.sparkSession, start, end)
+    days = reporting_days(cube.sparkSession, start, end)
     full = days.join(per_day, "as_of", "left").fillna(0)
 
     day_keys = {"leads": "leads", "activos": "active", "ventas": "handed_off",
@@ -127,9 +135,8 @@ def headline_sections(leads: DataFrame, start: dt.date, end: dt.date) -> DataFra
 FUNNEL_MEASURES = ["leads", "active", "abandoned", "duplicate", "handed_off", "won", "hot_50", "hot_70"]
 
 
-def funnel_sections(leads: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    cols = {**funnel_columns(), **hot_columns()}
-    daily = leads.groupBy("day").agg(*[v.alias(k) for k, v in cols.items()])
+def funnel_sections(cube: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    daily = cube.groupBy("day").agg(*_sum(FUNNEL_MEASURES))
     totals = as_of_totals(daily, [], FUNNEL_MEASURES, start, end)
     return totals.select(
         "as_of",
@@ -146,14 +153,11 @@ def _sorted_per_day(df: DataFrame, key: Column, fields: dict[str, Column], name:
     return df.groupBy(group).agg(F.transform(items, lambda s: s["r"]).alias(name))
 
 
-def source_sections(leads: DataFrame, start: dt.date, end: dt.date) -> tuple[DataFrame, DataFrame]:
+def source_sections(cube: DataFrame, start: dt.date, end: dt.date) -> tuple[DataFrame, DataFrame]:
     """(fuentes list per as_of, all-time totals per source and as_of)."""
-    in_day = F.lit(True)
-    per_day = leads.groupBy(F.col("source_label").alias("source"), "day").agg(
-        F.count("*").alias("total"),
-        X.count_where(in_day).alias("month_leads"),
-        X.count_where(X.is_active()).alias("month_active"),
-        X.count_where(F.col("was_handed_off")).alias("month_handed_off"),
+    per_day = cube.select(
+        "source", "day", F.col("leads").alias("total"), F.col("leads").alias("month_leads"),
+        F.col("active").alias("month_active"), F.col("handed_off").alias("month_handed_off"),
     )
     totals = as_of_totals(per_day, ["source"], ["total"], start, end)
     month = month_so_far(per_day, ["source"], ["month_leads", "month_active", "month_handed_off"], start, end)
@@ -172,22 +176,16 @@ def source_sections(leads: DataFrame, start: dt.date, end: dt.date) -> tuple[Dat
     return fuentes, totals
 
 
-def trend_sections(leads: DataFrame, start: dt.date, end: dt.date, days: int = C.TREND_DAYS) -> DataFrame:
-    daily = leads.filter(F.col("day").isNotNull()).groupBy("day").agg(
-        F.count("*").alias("leads"), X.count_where(F.col("was_handed_off")).alias("handed_off")
-    )
+def trend_sections(cube: DataFrame, start: dt.date, end: dt.date, days: int = C.TREND_DAYS) -> DataFrame:
+    daily = cube.filter(F.col("day").isNotNull()).groupBy("day").agg(*_sum(["leads", "handed_off"]))
     fed = spread(daily, F.col("day"), F.date_add("day", days - 1), start, end)
     return _sorted_per_day(fed, F.col("day"), {
         "lbl": X.day_label(F.col("day")), "leads": F.col("leads"), "ventas": F.col("handed_off"),
     }, "daily")
 
 
-def flow_sections(leads: DataFrame, start: dt.date, end: dt.date, days: int = C.FLOW_DAYS) -> DataFrame:
-    per_day = (
-        leads.filter(F.col("day").isNotNull())
-        .groupBy(F.col("source_label").alias("source"), "day")
-        .agg(*[v.alias(k) for k, v in flow_count_columns().items()])
-    )
+def flow_sections(cube: DataFrame, start: dt.date, end: dt.date, days: int = C.FLOW_DAYS) -> DataFrame:
+    per_day = cube.filter(F.col("day").isNotNull()).withColumn("total", F.col("leads"))
     fed = spread(per_day, F.col("day"), F.date_add("day", days - 1), start, end)
     per_source = fed.groupBy("as_of", "source").agg(*_sum(list(FLOW_COUNTS)))
     w = Window.partitionBy("as_of").orderBy(F.col("total").desc(), F.col("source").asc())
@@ -293,13 +291,17 @@ def backfill_documents(
     """One report document per day in [start, end], with an `as_of` column first."""
     now = (generated_at or dt.datetime.now(dt.timezone.utc)).astimezone(ZoneInfo(cfg.tz))
     known = leads.filter(F.col("day").isNull() | (F.col("day") <= F.lit(end)))
-    fuentes, totals = source_sections(known, start, end)
+    # One pass over the history; the cube (sources x days) is materialized so
+    # every section reads it instead of rescanning the leads.
+    ensure_checkpoint_dir(leads.sparkSession)
+    cube = daily_cube(known).checkpoint()
+    fuentes, totals = source_sections(cube, start, end)
     sections = [
-        headline_sections(known, start, end),
-        funnel_sections(known, start, end),
+        headline_sections(cube, start, end),
+        funnel_sections(cube, start, end),
         fuentes,
-        trend_sections(known, start, end, cfg.trend_days),
-        flow_sections(known, start, end, cfg.flow_days),
+        trend_sections(cube, start, end, cfg.trend_days),
+        flow_sections(cube, start, end, cfg.flow_days),
         new_lead_sections(known, start, end),
         handoff_sections(known, start, end, cfg.handoff_list_size),
         spend_sections(payloads, fallback, totals, start, end, cfg.paid_source, cfg.tz),

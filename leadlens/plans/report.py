@@ -1,11 +1,13 @@
 """The daily lead report: every section for one reporting day as one document.
 
-All-time sections (funnel, hot leads, source totals) come from a single
-grouped aggregate per source label: the funnel is the sum of the per-source
-rows, so the full history is scanned once for them, plus once for the
-hand-off top-k. Period sections read only recent days through pushed-down
-instant bounds. Sections are one-row frames merged without joins, and every
-list is sorted inside its array by an explicit key.
+The history is scanned once for every aggregate section: a cube of all
+measures per (source label, recent day) with older days folded into one
+bucket per source (see report_cube). Headline KPIs, funnel, hot leads,
+source table, trend, flow graph and the paid source's lead count are sums
+over that small cube, and Spark reuses its shuffle across the sections. A
+second pass takes the hand-off top-k, and the day's new leads are read
+through pushed-down instant bounds. Sections are one-row frames merged
+without joins; every list is sorted inside its array by an explicit key.
 """
 
 from __future__ import annotations
@@ -18,15 +20,15 @@ from pyspark.sql import functions as F
 
 from leadlens import config as C
 from leadlens.functions import columns as X
+from leadlens.functions.session import ensure_checkpoint_dir
 from leadlens.operators.attribution import with_position
-from leadlens.operators.calendar import period_bounds
-from leadlens.operators.details import new_leads_ranked, recent_handoffs
-from leadlens.operators.flow import FLOW_COUNTS, flow_counts
-from leadlens.operators.funnel import funnel_columns, hot_columns
-from leadlens.operators.kpis import headline_kpis
+from leadlens.operators.calendar import period_bounds, restrict_to_days
+from leadlens.operators.details import detail_columns, recent_handoffs
+from leadlens.operators.flow import FLOW_COUNTS, flow_count_columns
+from leadlens.operators.funnel import hot_columns
+from leadlens.operators.kpis import DAY_MEASURES, measure_columns
 from leadlens.operators.metrics import combine_rows
 from leadlens.operators.spend import cost_per_lead_from_counts, resolve_spend
-from leadlens.operators.trend import daily_trend
 
 REPORT_KEYS = (
     "generado_en", "today_lbl", "mes_act", "mes_ant", "hoy", "ayer", "mtd", "pm_full",
@@ -45,18 +47,27 @@ SANKEY_KEYS = {
 }
 
 
-def source_totals(leads: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per source label: month-open counts plus every all-time funnel and hot count."""
-    in_month = period_bounds(as_of)["month_open"].contains(F.col("day"))
-    cols = {
-        "month_leads": X.count_where(in_month),
-        "month_active": X.count_where(in_month & X.is_active()),
-        "month_handed_off": X.count_where(in_month & F.col("was_handed_off")),
-        "total": F.count("*"),
-        **funnel_columns(),
+def report_cube(leads: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every measure of the report per (source label, recent day), in one pass.
+
+    Days from the previous month's first day on keep their own bucket, which
+    covers every period, trend and flow window of the report; older and
+    undated leads fall into one null bucket per source, which still counts
+    toward all-time totals. The result has a few hundred rows however large
+    the history is, and every section below is derived from it.
+    """
+    recent_from = period_bounds(as_of)["prev_month"].lo
+    bucket = F.when(F.col("day") >= F.lit(recent_from), F.col("day"))
+    measures = {
+        **measure_columns(F.lit(True), DAY_MEASURES),
+        "duplicate": X.count_where(X.is_duplicate()),
+        "won": X.count_where(F.col("odoo_won")),
         **hot_columns(),
+        **{k: v for k, v in flow_count_columns().items() if k != "total"},
     }
-    return leads.groupBy(F.col("source_label").alias("source")).agg(*[v.alias(k) for k, v in cols.items()])
+    return leads.groupBy(F.col("source_label").alias("source"), bucket.alias("bucket")).agg(
+        *[v.alias(k) for k, v in measures.items()]
+    )
 
 
 def sorted_list(df: DataFrame, key: str, fields: dict[str, Column], name: str) -> DataFrame:
@@ -90,33 +101,49 @@ def report_document(
     now = (generated_at or dt.datetime.now(dt.timezone.utc)).astimezone(ZoneInfo(tz))
     flow_from = period_bounds(as_of, flow_days=cfg.flow_days)["trailing_7"].lo
 
-    head = headline_kpis(leads, as_of, tz)
+    p = period_bounds(as_of, cfg.trend_days, cfg.flow_days)
+    # Materialized once (a few hundred rows) so every section reads the same
+    # result; otherwise each section would prune the aggregate differently
+    # and rescan the history.
+    ensure_checkpoint_dir(leads.sparkSession)
+    cube = report_cube(leads, as_of).checkpoint()
+    bucket = F.col("bucket")
 
-    def block(prefix: str, names: dict[str, str]) -> Column:
-        return F.struct(*[F.col(f"{prefix}{ours}").alias(theirs) for theirs, ours in names.items()])
+    def total(cond: Column, m: str) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col(m))), F.lit(0)).cast("bigint")
 
     day_keys = {"leads": "leads", "activos": "active", "ventas": "handed_off",
                 "llamadas": "calls", "chats": "chats", "abandono": "abandoned"}
     month_keys = {"leads": "leads", "ventas": "handed_off", "llamadas": "calls", "chats": "chats"}
-    labels = head.select(
-        F.col("today_label").alias("today_lbl"), F.col("month_label").alias("mes_act"),
-        F.col("prev_month_label").alias("mes_ant"),
-        block("today_", day_keys).alias("hoy"), block("yesterday_", day_keys).alias("ayer"),
-        block("mtd_", month_keys).alias("mtd"), block("prev_month_", month_keys).alias("pm_full"),
-        F.col("prev_month_same_span_leads").alias("pm_mtd_leads"),
+
+    def block(period: str, names: dict[str, str]) -> Column:
+        return F.struct(*[total(p[period].contains(bucket), ours).alias(theirs) for theirs, ours in names.items()])
+
+    labels = cube.agg(
+        F.lit(as_of.strftime("%d/%m/%Y")).alias("today_lbl"),
+        F.lit(as_of.strftime("%m/%Y")).alias("mes_act"),
+        F.lit(p["prev_month"].lo.strftime("%m/%Y")).alias("mes_ant"),
+        block("today", day_keys).alias("hoy"), block("yesterday", day_keys).alias("ayer"),
+        block("mtd", month_keys).alias("mtd"), block("prev_month", month_keys).alias("pm_full"),
+        total(p["prev_month_same_span"].contains(bucket), "leads").alias("pm_mtd_leads"),
     )
 
-    per_source = source_totals(leads, as_of)
-    funnel = per_source.agg(*[
-        F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-        for c in ("leads", "active", "abandoned", "duplicate", "handed_off", "won", "hot_50", "hot_70")
-    ]).select(
+    everything = F.lit(True)
+    funnel = cube.agg(
         F.struct(
-            F.col("leads").alias("leads"), F.col("active").alias("activos"),
-            F.col("abandoned").alias("abandono"), F.col("duplicate").alias("duplicado"),
-            F.col("handed_off").alias("ventas"), F.col("won").alias("ganados"),
+            total(everything, "leads").alias("leads"), total(everything, "active").alias("activos"),
+            total(everything, "abandoned").alias("abandono"), total(everything, "duplicate").alias("duplicado"),
+            total(everything, "handed_off").alias("ventas"), total(everything, "won").alias("ganados"),
         ).alias("funnel"),
-        F.struct(F.col("hot_50").alias("p50"), F.col("hot_70").alias("p70")).alias("hot"),
+        F.struct(total(everything, "hot_50").alias("p50"), total(everything, "hot_70").alias("p70")).alias("hot"),
+    )
+
+    in_month = p["month_open"].contains(bucket)
+    per_source = cube.groupBy("source").agg(
+        total(in_month, "leads").alias("month_leads"),
+        total(in_month, "active").alias("month_active"),
+        total(in_month, "handed_off").alias("month_handed_off"),
+        total(everything, "leads").alias("total"),
     )
     ranked_sources = with_position(per_source, F.col("total").desc(), F.col("source").asc())
     fuentes = sorted_list(ranked_sources, "position", {
@@ -124,15 +151,33 @@ def report_document(
         "ventas": F.col("month_handed_off"), "total": F.col("total"),
     }, "fuentes")
 
-    trend = sorted_list(daily_trend(leads, as_of, cfg.trend_days, tz), "day", {
-        "lbl": F.col("label"), "leads": F.col("leads"), "ventas": F.col("handed_off"),
+    trend_days = cube.filter(p["trailing_21"].contains(bucket)).groupBy(bucket.alias("day")).agg(
+        total(everything, "leads").alias("leads"), total(everything, "handed_off").alias("handed_off")
+    )
+    trend = sorted_list(trend_days, "day", {
+        "lbl": X.day_label(F.col("day")), "leads": F.col("leads"), "ventas": F.col("handed_off"),
     }, "daily")
+
+    flow = cube.filter(p["trailing_7"].contains(bucket)).groupBy("source").agg(
+        total(everything, "leads").alias("total"),
+        *[total(everything, k).alias(k) for k in FLOW_COUNTS if k != "total"],
+    )
+    ranked_flow = with_position(flow, F.col("total").desc(), F.col("source").asc())
     sankey = sorted_list(
-        flow_counts(leads, as_of, cfg.flow_days, tz), "position",
-        {"fuente": F.col("source"), **{v: F.col(k) for k, v in SANKEY_KEYS.items() if k in FLOW_COUNTS}},
+        ranked_flow, "position",
+        {"fuente": F.col("source"), **{v: F.col(k) for k, v in SANKEY_KEYS.items()}},
         "sankey",
     )
-    nuevos = sorted_list(new_leads_ranked(leads, as_of, tz), "position", _detail_fields(), "detalle_nuevos")
+    # The whole day's list goes into this one document, sorted inside the
+    # array by the ranking key, so no global numbering pass is needed.
+    today = restrict_to_days(leads, as_of, as_of, tz).select(
+        "lead_id", "odoo_probability", "last_activity_at", *[v.alias(k) for k, v in detail_columns().items()]
+    )
+    new_key = F.struct(
+        F.col("odoo_probability").isNull(), -F.col("odoo_probability"),
+        F.col("last_activity_at").isNull(), -F.unix_micros("last_activity_at"), F.col("lead_id"),
+    )
+    nuevos = sorted_list(today.withColumn("rank_key", new_key), "rank_key", _detail_fields(), "detalle_nuevos")
     ventas = sorted_list(recent_handoffs(leads, cfg.handoff_list_size), "position", _detail_fields(), "detalle_ventas")
 
     spend = resolve_spend(payloads, fallback, as_of, tz)

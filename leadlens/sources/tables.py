@@ -137,6 +137,31 @@ def conform(df: DataFrame, columns: list[tuple[str, T.DataType]], table: str = "
     return df.select(*[_conform(n, stored[n], t) for n, t in columns])
 
 
+# Column each table is spread on when it arrives under-partitioned.
+TABLE_KEYS = {
+    "lead_report": "lead_id",
+    "lead_changes": "lead_id",
+    "spend_payloads": "fetch_id",
+    "report_snapshots": "snapshot_id",
+}
+
+
+def balance(df: DataFrame, key: str) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than there are cores.
+
+    A table stored as a few large unsplittable files (one Parquet row group
+    each) is scanned by a few tasks, and everything fused with the scan
+    (filters, partial aggregates) runs on those few cores. Hash-partitioning
+    on the key then spreads the work. A table split into enough partitions,
+    the normal case for large data, is returned unchanged, so no shuffle is
+    added where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
@@ -144,7 +169,8 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the lead-funnel tables from a folder of Parquet tables."""
     raw = spark.read.parquet(table_path(tables_dir, name))
-    return conform(raw, TABLE_COLUMNS[name], name)
+    typed = conform(raw, TABLE_COLUMNS[name], name)
+    return balance(typed, TABLE_KEYS[name]) if name in TABLE_KEYS else typed
 
 
 def scan_leads(spark: SparkSession, location: str, fmt: str = "parquet", **options: str) -> DataFrame:
@@ -161,4 +187,4 @@ def scan_leads(spark: SparkSession, location: str, fmt: str = "parquet", **optio
 
 
 def read_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scan_leads(spark, table_path(tables_dir, "lead_report"))
+    return balance(scan_leads(spark, table_path(tables_dir, "lead_report")), "lead_id")
