@@ -28,6 +28,7 @@ from leadlens.operators import (
     metrics,
     spend,
     trend,
+    velocity,
 )
 from leadlens.sources import reports, tables
 from leadlens.sources import spend as spend_source
@@ -296,6 +297,11 @@ def current_funnel_after_changes(spark: SparkSession, tables_dir: str) -> DataFr
     return funnel.funnel_and_hot(current)
 
 
+def time_to_handoff(spark: SparkSession, tables_dir: str, tz: str = C.REPORT_ZONE) -> DataFrame:
+    """Hand-off waits per month and source, from the change feed."""
+    return velocity.time_to_handoff(clean_leads(spark, tables_dir, tz), tables.read_table(spark, tables_dir, "lead_changes"))
+
+
 def write_current_leads(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write the current lead table; rerunning after a stop rewrites the same rows."""
     lead_changes_merge(spark, tables_dir).write.mode("overwrite").parquet(output_path)
