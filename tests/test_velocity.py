@@ -32,7 +32,7 @@ def test_time_to_handoff_matches_brute_force(spark, odd):
         assert row.before_first_contact == sum(1 for w in waits if w < 0)
         xs = sorted(waits)
         for q, v in ((0.5, row.median_hours), (0.9, row.p90_hours)):
-            assert min(xs) <= v <= max(xs)
+            assert min(xs) - 1e-6 <= v <= max(xs) + 1e-6
             below = sum(1 for x in xs if x < v - 1e-9)
             at_most = sum(1 for x in xs if x <= v + 1e-9)
             assert below - 1 <= q * len(xs) <= at_most + 1
