@@ -63,15 +63,3 @@ def prepare_leads(clean: DataFrame, tz: str = C.REPORT_ZONE) -> DataFrame:
     return clean.withColumn("day", X.local_day("first_contact_at", tz)).withColumn(
         "source_label", X.source_label()
     )
-
-
-def lead_attributes() -> list[str]:
-    """Columns operators read from prepared leads (for explicit pruning)."""
-    return [
-        "lead_id", "first_contact_at", "last_activity_at", "source", "disposition",
-        "was_handed_off", "ai_handled", "conversation_count", "outbound_call_count",
-        "odoo_lead_id", "odoo_stage", "odoo_probability", "odoo_won", "odoo_salesperson",
-    ]
-
-
-NO_SOURCE = C.NO_SOURCE_LABEL
