@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a lead-funnel job wants on any cluster: adaptive execution for
 # runtime re-planning, partition coalescing and skew-join splitting.
@@ -47,3 +48,18 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     another run's files.
     """
     return os.path.join(checkpoint_root(spark), "leadlens", purpose, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and continue from that copy.
+
+    The rows are persisted while the checkpoint is taken, so the input is
+    computed once rather than once for the count and again for the write;
+    the cache is released afterwards, since the result reads the checkpoint.
+    The copy cuts the lineage and survives lost executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from leadlens import config as C
 from leadlens.functions import columns as X
-from leadlens.functions.session import ensure_checkpoint_dir
+from leadlens.functions.session import materialize
 from leadlens.operators.details import detail_columns
 from leadlens.operators.flow import FLOW_COUNTS, flow_count_columns
 from leadlens.operators.funnel import hot_columns
@@ -293,8 +293,7 @@ def backfill_documents(
     known = leads.filter(F.col("day").isNull() | (F.col("day") <= F.lit(end)))
     # One pass over the history; the cube (sources x days) is materialized so
     # every section reads it instead of rescanning the leads.
-    ensure_checkpoint_dir(leads.sparkSession)
-    cube = daily_cube(known).checkpoint()
+    cube = materialize(daily_cube(known))
     fuentes, totals = source_sections(cube, start, end)
     sections = [
         headline_sections(cube, start, end),

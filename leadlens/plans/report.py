@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from leadlens import config as C
 from leadlens.functions import columns as X
-from leadlens.functions.session import ensure_checkpoint_dir
+from leadlens.functions.session import materialize
 from leadlens.operators.attribution import with_position
 from leadlens.operators.calendar import period_bounds, restrict_to_days
 from leadlens.operators.details import detail_columns, recent_handoffs
@@ -105,8 +105,7 @@ def report_document(
     # Materialized once (a few hundred rows) so every section reads the same
     # result; otherwise each section would prune the aggregate differently
     # and rescan the history.
-    ensure_checkpoint_dir(leads.sparkSession)
-    cube = report_cube(leads, as_of).checkpoint()
+    cube = materialize(report_cube(leads, as_of))
     bucket = F.col("bucket")
 
     def total(cond: Column, m: str) -> Column:
