@@ -9,11 +9,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a lead-funnel job wants on any cluster: adaptive execution for
-# runtime re-planning, partition coalescing and skew-join splitting.
+# runtime re-planning, partition coalescing toward ~128 MB and skew-join
+# splitting; scan splits of 256 MB; the RocksDB state store, which keeps
+# long-lived stream state (per lead, per day and source) off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
