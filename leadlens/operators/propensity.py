@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -60,6 +61,20 @@ def _pipeline(label: str, categorical=CATEGORICAL, numeric=NUMERIC) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
+def fit_cached(pipeline: Pipeline, df: DataFrame) -> PipelineModel:
+    """Fit with the training rows computed once.
+
+    The indexers and the optimizer pass over the rows many times; the rows
+    are persisted for the fit and released afterwards, so the lead scan and
+    feature expressions run once instead of once per pass.
+    """
+    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def _score(model: PipelineModel, df: DataFrame, name: str) -> DataFrame:
     return model.transform(df).withColumn(name, vector_to_array("probability")[1])
 
@@ -74,7 +89,7 @@ def fit_handoff_model(features: DataFrame, as_of: dt.date, maturity_days: int =
         "label", X.is_true("was_handed_off").cast("double")
     )
     # Status is the outcome itself for closed leads; leave it out for hand-offs.
-    return handoff_pipeline().fit(past)
+    return fit_cached(handoff_pipeline(), past)
 
 
 def handoff_propensity(leads: DataFrame, as_of: dt.date, tz: str = C.REPORT_ZONE, maturity_days: int = 14) -> DataFrame:
@@ -98,7 +113,7 @@ def handoff_pipeline() -> Pipeline:
 def won_propensity(leads: DataFrame, tz: str = C.REPORT_ZONE) -> DataFrame:
     """A model close probability (0-100) next to the CRM's own for every lead."""
     features = lead_features(leads, tz).withColumn("label", X.is_true("odoo_won").cast("double"))
-    model = won_pipeline().fit(features)
+    model = fit_cached(won_pipeline(), features)
     return _score(model, features, "score").select(
         "lead_id", F.col("source_label").alias("source"),
         F.col("odoo_probability").alias("crm_probability"),
@@ -111,6 +126,6 @@ def held_out_auc(features: DataFrame, label: str, pipeline: Pipeline, test_fract
     bucket = F.abs(F.xxhash64("lead_id", F.lit(seed))) % 1000
     train = features.filter(bucket >= int(test_fraction * 1000))
     test = features.filter(bucket < int(test_fraction * 1000))
-    model = pipeline.fit(train)
+    model = fit_cached(pipeline, train)
     scored = model.transform(test)
     return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction").evaluate(scored)
