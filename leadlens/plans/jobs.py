@@ -168,6 +168,10 @@ def hot_leads_by_closer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.hot_leads_by_closer(exclude_test_records(spark, tables_dir))
 
 
+def closer_conversion(spark: SparkSession, tables_dir: str, tz: str = C.REPORT_ZONE) -> DataFrame:
+    return funnel.closer_conversion(clean_leads(spark, tables_dir, tz))
+
+
 def stage_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.stage_breakdown(exclude_test_records(spark, tables_dir))
 
