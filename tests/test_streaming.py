@@ -64,8 +64,9 @@ def test_change_upsert_restart_in_arrival_order(spark, sf001, scratch):
     _land(paths[:2])
     stream_jobs.lead_changes_stream_upsert(spark, landing, output=out, checkpoint=ck, leads_dir=sf001)
     _land(paths[2:])
+    current = os.path.join(scratch, "current")
     final = stream_jobs.lead_changes_stream_upsert(spark, landing, output=out, checkpoint=ck,
-                                                   max_files_per_trigger=1, leads_dir=sf001)
+                                                   max_files_per_trigger=1, leads_dir=sf001, current_dir=current)
     assert _rows(final) == _rows(jobs.lead_changes_merge(spark, sf001))
 
 
