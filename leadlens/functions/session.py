@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a lead-funnel job wants on any cluster: adaptive execution for
@@ -59,13 +58,9 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` to the shared checkpoint folder and continue from that copy.
 
-    The rows are persisted while the checkpoint is taken, so the input is
-    computed once rather than once for the count and again for the write;
-    the cache is released afterwards, since the result reads the checkpoint.
-    The copy cuts the lineage and survives lost executors.
+    An eager checkpoint computes the rows once, in one job that writes them;
+    every later use reads the written copy. The copy cuts the lineage and
+    survives lost executors, unlike a cache.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return stored
+    return df.checkpoint(eager=True)
