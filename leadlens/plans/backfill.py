@@ -325,11 +325,16 @@ def backfill_documents(
 
 
 def write_backfill_archive(documents: DataFrame, path: str) -> None:
-    """Archive backfilled documents by day; rerunning a range replaces those days only."""
+    """Archive backfilled documents by day; rerunning a range replaces those days only.
+
+    The archive is a Parquet table with the document's nested columns, one
+    partition per day, so it can be queried and pruned by day; publish a
+    single day's document as JSON with write_report.
+    """
     (
         documents.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("as_of")
-        .json(path)
+        .parquet(path)
     )
 
