@@ -57,18 +57,21 @@ def spend_latest_stream(spark: SparkSession, tables_dir: str, output: str | None
 def lead_changes_stream_upsert(spark: SparkSession, tables_dir: str, output: str | None = None,
                                checkpoint: str | None = None, file_pattern: str | None = None,
                                max_files_per_trigger: int | None = None,
-                               leads_dir: str | None = None, current_dir: str | None = None) -> DataFrame:
+                               leads_dir: str | None = None, current_dir: str | None = None,
+                               compacted: str | None = None) -> DataFrame:
     """Current lead table kept up to date from the change feed as it arrives.
 
     The stream maintains each lead's winning change; the current table is
     the lead table (from `leads_dir`, default `tables_dir`) with those
     winners applied, exactly as the batch merge does. With `current_dir`
     the current table is also written there, replacing the previous one.
+    `compacted` names a copy made by streams.compact_winners, so only the
+    batches written since it are read.
     """
     output, checkpoint = _folders(spark, "lead_changes_stream_upsert", output, checkpoint)
     changes = streams.read_table_stream(spark, tables_dir, "lead_changes", file_pattern, max_files_per_trigger)
     _finish(streams.start_change_upsert(changes, output, checkpoint))
-    winners = streams.read_winners(spark, output)
+    winners = streams.read_winners(spark, output, compacted)
     current = merge_winners(read_leads(spark, leads_dir or tables_dir), winners)
     if current_dir:
         current.write.mode("overwrite").parquet(current_dir)

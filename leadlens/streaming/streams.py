@@ -111,10 +111,38 @@ def start_change_upsert(changes: DataFrame, winners_path: str, checkpoint: str,
     return writer.start()
 
 
-def read_winners(spark: SparkSession, winners_path: str) -> DataFrame:
+def read_winners(spark: SparkSession, winners_path: str, compacted_path: str | None = None) -> DataFrame:
     """Winning change per lead across every batch written so far.
 
     A lead updated in several batches appears in each; the max picks the
     latest winner again, so the table does not depend on batch boundaries.
+    With a compacted copy (compact_winners), only the batches written after
+    it are read besides it: the batch number is a partition column, so the
+    older batch folders are pruned, not scanned.
     """
-    return spark.read.parquet(winners_path).groupBy("lead_id").agg(F.max("w").alias("w"))
+    batches = spark.read.parquet(winners_path)
+    if compacted_path is None:
+        rows = batches.select("lead_id", "w")
+    else:
+        compacted = spark.read.parquet(compacted_path)
+        through = compacted.agg(F.max("through_batch")).first()[0]
+        recent = batches if through is None else batches.filter(F.col("batch") > F.lit(through))
+        rows = compacted.select("lead_id", "w").unionByName(recent.select("lead_id", "w"))
+    return rows.groupBy("lead_id").agg(F.max("w").alias("w"))
+
+
+def compact_winners(spark: SparkSession, winners_path: str, compacted_path: str) -> None:
+    """Fold every batch written so far into one row per lead at `compacted_path`.
+
+    The compacted copy records the last batch it folds in, so readers add
+    only later batches. The stream keeps writing its own folders untouched;
+    run this periodically (into a new folder each time) to keep reads short.
+    """
+    batches = spark.read.parquet(winners_path)
+    through = batches.agg(F.max("batch")).first()[0]
+    (
+        batches.filter(F.col("batch") <= F.lit(through))
+        .groupBy("lead_id").agg(F.max("w").alias("w"))
+        .withColumn("through_batch", F.lit(through))
+        .write.mode("overwrite").parquet(compacted_path)
+    )

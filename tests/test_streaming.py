@@ -15,6 +15,7 @@ import pytest
 
 from leadlens.plans import jobs
 from leadlens.streaming import jobs as stream_jobs
+from leadlens.streaming import streams
 
 
 def _split(src: str, folder: str, table: str, parts: int, sort_by: str | None = None) -> list[tuple]:
@@ -81,3 +82,19 @@ def test_spend_latest_restart(spark, sf001, scratch):
     final = stream_jobs.spend_latest_stream(spark, landing, output=out, checkpoint=ck)
     expected = stream_jobs.spend_latest_stream(spark, sf001)
     assert _rows(final) == _rows(expected)
+
+
+def test_compacted_winners_read_like_all_batches(spark, sf001, scratch):
+    landing = os.path.join(scratch, "in")
+    os.makedirs(landing)
+    pieces = _split(os.path.join(sf001, "lead_changes.parquet"), landing, "lead_changes", 6, sort_by="ingested_at")
+    out, ck, compacted = os.path.join(scratch, "out"), os.path.join(scratch, "ck"), os.path.join(scratch, "compacted")
+    _land(pieces[:3])
+    stream_jobs.lead_changes_stream_upsert(spark, landing, output=out, checkpoint=ck, max_files_per_trigger=1,
+                                           leads_dir=sf001)
+    streams.compact_winners(spark, out, compacted)
+    _land(pieces[3:])
+    final = stream_jobs.lead_changes_stream_upsert(spark, landing, output=out, checkpoint=ck, max_files_per_trigger=1,
+                                                   leads_dir=sf001, compacted=compacted)
+    assert _rows(streams.read_winners(spark, out, compacted)) == _rows(streams.read_winners(spark, out))
+    assert _rows(final) == _rows(jobs.lead_changes_merge(spark, sf001))
