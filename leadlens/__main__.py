@@ -14,11 +14,14 @@ get --output as their own output folder.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
+from leadlens import config as C
 from leadlens.functions.session import RECOMMENDED_CONF
 from leadlens.plans import jobs, report_jobs
 from leadlens.streaming import jobs as stream_jobs
@@ -49,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m leadlens", description="Run a lead-funnel job.")
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("--tables", help="folder holding the lead-funnel Parquet tables")
-    parser.add_argument("--as-of", help="reporting day, YYYY-MM-DD")
+    parser.add_argument("--as-of", help="reporting day, YYYY-MM-DD, or 'today' in the reporting zone")
     parser.add_argument("--tz", help="reporting time zone")
     parser.add_argument("--output", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
@@ -65,7 +68,10 @@ def main(argv: list[str] | None = None) -> int:
     accepted = inspect.signature(fn).parameters
     kwargs = {}
     if args.as_of and "as_of" in accepted:
-        kwargs["as_of"] = args.as_of
+        if args.as_of == "today":
+            kwargs["as_of"] = dt.datetime.now(ZoneInfo(args.tz or C.REPORT_ZONE)).date()
+        else:
+            kwargs["as_of"] = args.as_of
     if args.tz and "tz" in accepted:
         kwargs["tz"] = args.tz
     own_output = OUTPUT_PARAMETER.get(args.job)
