@@ -41,7 +41,8 @@ def streaming_daily_counts(spark: SparkSession, tables_dir: str, output: str | N
     output, checkpoint = _folders(spark, "streaming_daily_counts", output, checkpoint)
     leads = streams.read_table_stream(spark, tables_dir, "lead_report", file_pattern, max_files_per_trigger)
     _finish(streams.start_complete(streams.daily_counts(leads, tz), output, checkpoint))
-    return spark.read.parquet(output).select("day", "source", "leads", "handed_off")
+    empty = streams.daily_counts(streams.no_rows(spark, "lead_report"), tz)
+    return streams.read_output(spark, output, empty).select("day", "source", "leads", "handed_off")
 
 
 def spend_latest_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -51,7 +52,8 @@ def spend_latest_stream(spark: SparkSession, tables_dir: str, output: str | None
     output, checkpoint = _folders(spark, "spend_latest_stream", output, checkpoint)
     payloads = streams.read_table_stream(spark, tables_dir, "spend_payloads", file_pattern, max_files_per_trigger)
     _finish(streams.start_complete(streams.latest_spend(payloads), output, checkpoint))
-    return spark.read.parquet(output).select("campaign_id", "source", "fetch_id", "fetched_at", "spend")
+    empty = streams.latest_spend(streams.no_rows(spark, "spend_payloads"))
+    return streams.read_output(spark, output, empty).select("campaign_id", "source", "fetch_id", "fetched_at", "spend")
 
 
 def lead_changes_stream_upsert(spark: SparkSession, tables_dir: str, output: str | None = None,

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -111,6 +112,19 @@ def start_change_upsert(changes: DataFrame, winners_path: str, checkpoint: str,
     return writer.start()
 
 
+def read_output(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """A stream's written output, or `empty` (same columns) when no batch has run yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return empty
+
+
+def no_rows(spark: SparkSession, table: str) -> DataFrame:
+    """An empty frame of one table's declared columns."""
+    return spark.createDataFrame([], struct_schema(TABLE_COLUMNS[table]))
+
+
 def read_winners(spark: SparkSession, winners_path: str, compacted_path: str | None = None) -> DataFrame:
     """Winning change per lead across every batch written so far.
 
@@ -120,7 +134,9 @@ def read_winners(spark: SparkSession, winners_path: str, compacted_path: str | N
     it are read besides it: the batch number is a partition column, so the
     older batch folders are pruned, not scanned.
     """
-    batches = spark.read.parquet(winners_path)
+    batches = read_output(
+        spark, winners_path, change_winners(no_rows(spark, "lead_changes")).withColumn("batch", F.lit(-1))
+    )
     if compacted_path is None:
         rows = batches.select("lead_id", "w")
     else:

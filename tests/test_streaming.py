@@ -98,3 +98,12 @@ def test_compacted_winners_read_like_all_batches(spark, sf001, scratch):
                                                    leads_dir=sf001, compacted=compacted)
     assert _rows(streams.read_winners(spark, out, compacted)) == _rows(streams.read_winners(spark, out))
     assert _rows(final) == _rows(jobs.lead_changes_merge(spark, sf001))
+
+
+def test_streams_without_input_files(spark, sf001, scratch):
+    landing = os.path.join(scratch, "empty")
+    os.makedirs(landing)
+    current = stream_jobs.lead_changes_stream_upsert(spark, landing, leads_dir=sf001)
+    assert _rows(current) == _rows(jobs.scan_leads(spark, sf001))
+    assert stream_jobs.streaming_daily_counts(spark, landing).count() == 0
+    assert stream_jobs.spend_latest_stream(spark, landing).count() == 0
