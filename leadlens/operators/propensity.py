@@ -92,14 +92,23 @@ def fit_handoff_model(features: DataFrame, as_of: dt.date, maturity_days: int =
     return fit_cached(handoff_pipeline(), past)
 
 
+def _has_rows(df: DataFrame) -> bool:
+    return df.limit(1).count() > 0
+
+
 def handoff_propensity(leads: DataFrame, as_of: dt.date, tz: str = C.REPORT_ZONE, maturity_days: int = 14) -> DataFrame:
-    """Score the active leads not yet handed off by their hand-off likelihood."""
+    """Score the active leads not yet handed off by their hand-off likelihood.
+
+    With no lead old enough to learn from, the scores are null.
+    """
     features = lead_features(leads, tz)
-    model = fit_handoff_model(features, as_of, maturity_days)
     current = features.filter(F.col("disposition").isNull() & ~X.is_true("was_handed_off"))
-    return _score(model, current, "handoff_score").select(
-        "lead_id", F.col("source_label").alias("source"), "day", "stage", "handoff_score"
-    )
+    past = features.filter(F.col("day") < F.lit(as_of - dt.timedelta(days=maturity_days)))
+    if _has_rows(past):
+        current = _score(fit_handoff_model(features, as_of, maturity_days), current, "handoff_score")
+    else:
+        current = current.withColumn("handoff_score", F.lit(None).cast("double"))
+    return current.select("lead_id", F.col("source_label").alias("source"), "day", "stage", "handoff_score")
 
 
 def won_pipeline() -> Pipeline:
@@ -113,8 +122,11 @@ def handoff_pipeline() -> Pipeline:
 def won_propensity(leads: DataFrame, tz: str = C.REPORT_ZONE) -> DataFrame:
     """A model close probability (0-100) next to the CRM's own for every lead."""
     features = lead_features(leads, tz).withColumn("label", X.is_true("odoo_won").cast("double"))
-    model = fit_cached(won_pipeline(), features)
-    return _score(model, features, "score").select(
+    if _has_rows(features):
+        scored = _score(fit_cached(won_pipeline(), features), features, "score")
+    else:
+        scored = features.withColumn("score", F.lit(None).cast("double"))
+    return scored.select(
         "lead_id", F.col("source_label").alias("source"),
         F.col("odoo_probability").alias("crm_probability"),
         (F.col("score") * 100).alias("model_probability"),
