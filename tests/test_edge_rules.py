@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from leads_fixture import AS_OF, KEPT, lead_frame
 from leadlens.operators import attribution, calendar, classify, cleaning, details, flow, funnel, kpis, trend
@@ -131,3 +132,10 @@ def test_empty_input_gives_zero_rows(spark, leads):
     assert len(h) == 1 and h[0]["today_leads"] == 0 and h[0]["prev_month_same_span_leads"] == 0
     assert tuple(funnel.funnel_counts(empty).first()) == (0,) * 6
     assert tuple(flow.flow_totals(flow.flow_counts(empty, AS_OF)).first()) == (0, 0)
+
+
+def test_order_results(leads):
+    flows = attribution.order_results(flow.flow_counts(leads, AS_OF).orderBy("source"), "flow").collect()
+    assert [r.source for r in flows] == ["meta_ad", "(sin fuente)", "organic"]
+    days = attribution.order_results(trend.daily_trend(leads, AS_OF).orderBy(F.desc("day")), "trend").collect()
+    assert [r.day for r in days] == sorted(r.day for r in days)
