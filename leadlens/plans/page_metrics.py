@@ -10,7 +10,7 @@ report day (bounded lists: ten deltas, six shares, a few flow sources).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens import config as C
@@ -132,3 +132,19 @@ def _edges_by_day(flow: DataFrame) -> DataFrame:
         F.col("source.d").alias("report_date"), F.col("source.s").alias("source"),
         "from_node", "to_node", "from_index", "to_index", "leads",
     ).withColumn("order", _order("source", "from_index", "to_index"))
+
+
+def published_page_metrics(spark: SparkSession, path: str, tz: str = C.REPORT_ZONE) -> DataFrame:
+    """Page metrics of the report(s) published at `path` (JSON Lines, one document per line).
+
+    The published lines are read as report bodies, so the page's numbers come
+    from exactly what was published, through the same operators as the archive.
+    """
+    lines = spark.read.text(path)
+    as_snapshots = lines.select(
+        F.xxhash64("value").alias("snapshot_id"),
+        F.current_timestamp().alias("committed_at"),
+        F.lit(path).alias("path"),
+        F.col("value").alias("body"),
+    )
+    return report_page_metrics(as_snapshots, tz=tz)

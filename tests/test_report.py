@@ -98,3 +98,16 @@ def test_page_metrics_recompute_published_numbers(spark, sf01):
             assert delta.pct_change == deltas[(day, delta.comparison, delta.metric)].pct_change
         assert row.funnel_shares[0].pct in (0, 100)
         assert row.handoffs_shown <= 80 or row.handoffs_shown == row.handoffs_total
+
+
+def test_page_metrics_of_a_published_report(spark, sf001):
+    from leadlens.plans import page_metrics
+
+    out = os.path.join(tempfile.mkdtemp(prefix="leadlens-report-"), "published")
+    report_jobs.write_report(spark, sf001, output_dir=out)
+    row = page_metrics.published_page_metrics(spark, out).first()
+    live = {(r.comparison, r.metric): r.pct_change for r in jobs.period_deltas(spark, sf001).collect()}
+    assert {(d.comparison, d.metric): d.pct_change for d in row.deltas} == live
+    flow_nodes = {(r.source, r.node): r.leads for r in jobs.flow_nodes(spark, sf001).collect()}
+    assert {(n.source, n.node): n.leads for n in row.flow_nodes} == flow_nodes
+    assert row.handoffs_shown == min(80, row.handoffs_total)
