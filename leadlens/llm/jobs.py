@@ -6,13 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.llm import chat, decontamination, mixing, pages, passages, quality, tokens
+from leadlens.llm import decontamination, mixing, pages, passages, quality, similar, tokens
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shingles of every document and the component of similar documents that it belongs to."""
+    return similar.similar_documents(_table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
 def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document. tokenizer_dir defaults to the environment's TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
