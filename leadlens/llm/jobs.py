@@ -6,18 +6,28 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.llm import decontamination, mixing, pages, passages, quality, similar, tokens
+from leadlens.llm import decontamination, mixing, pages, passages, quality, similar, substrings, tokens, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def embedding_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its number of near copies and its component."""
+    return vectors.near_copies(_table(spark, tables_dir, "embeddings"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingles of every document and the component of similar documents that it belongs to."""
     return similar.similar_documents(_table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document that stand in strings met more than once."""
+    return substrings.repeated_string_report(_table(spark, tables_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document. tokenizer_dir defaults to the environment's TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]

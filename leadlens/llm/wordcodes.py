@@ -90,7 +90,8 @@ class Words:
 
 def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts, one after the other, and the n + 1 offsets of the texts. Null counts as empty."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    binary = pa.types.is_binary(texts.type)
+    texts = pc.fill_null(texts, b"" if binary else "").cast(pa.large_binary() if binary else pa.large_string())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
