@@ -142,13 +142,16 @@ def similar_points(docs: DataFrame, outlines: DataFrame, size: int = SHINGLE) ->
     open_rows = open_rows.join(own, "point").withColumn("outside", F.col("n") - F.col("within") - F.col("own"))
     mixed = open_rows.groupBy("region").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g <> h").select("region")
     open_rows = materialize(open_rows.join(mixed, "region"))
+    regions = open_rows.groupBy("point").agg(F.collect_set("region").alias("regions"))
+    open_rows = open_rows.join(regions, "point")
     x, y = open_rows.alias("x"), open_rows.alias("y")
     room = F.least("x.within", "y.within") + F.greatest(F.lit(0), F.least("x.outside", "y.outside"))
     rest = x.join(
         y,
         (F.col("x.region") == F.col("y.region")) & (F.col("x.point") < F.col("y.point")) & (F.col("x.group") != F.col("y.group"))
-        & (180 * room >= 80 * (F.col("x.n") + F.col("y.n"))),
-    ).select(F.col("x.point").alias("a"), F.col("y.point").alias("b")).distinct()
+        & (180 * room >= 80 * (F.col("x.n") + F.col("y.n")))
+        & (F.array_min(F.array_intersect("x.regions", "y.regions")) == F.col("x.region")),  # once, in the first region they share
+    ).select(F.col("x.point").alias("a"), F.col("y.point").alias("b"))
     return linked.unionByName(_compare(rest, sets).filter("links").select("a", "b"))
 
 
