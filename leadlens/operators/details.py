@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from leadlens import config as C
 from leadlens.functions import columns as X
+from leadlens.functions.session import materialize
 from leadlens.operators.calendar import restrict_to_days
 
 DETAIL_COLUMNS = ("ref", "date_label", "source", "stage", "status", "probability", "closer")
@@ -42,16 +43,16 @@ def lead_detail(leads: DataFrame) -> DataFrame:
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add 1..n in `order` without gathering the rows in one task.
 
-    The rows are range-partitioned and sorted once. monotonically_increasing_id
-    then encodes each row's partition (upper bits) and its place within the
-    partition (lower 33 bits); a per-partition count table (one row per
-    partition, so its broadcast is bounded by the partition count) gives each
-    partition its offset. The sorted rows are never shuffled again and keep
-    their order. `order` must be a total order.
+    The rows are range-partitioned and sorted once, and stored with
+    monotonically_increasing_id, which encodes each row's partition (upper
+    bits) and its place within the partition (lower 33 bits). Rows and offsets
+    both come from that stored copy: sorting anew for each could cut the
+    partitions differently and lose rows. A per-partition count table (one row
+    per partition, so its broadcast is bounded by the partition count) gives
+    each partition its offset. `order` must be a total order.
     """
     low_bits = (1 << 33) - 1
-    mid = F.monotonically_increasing_id()
-    sorted_df = df.orderBy(*order).withColumn("_mid", mid)
+    sorted_df = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     within = sorted_df.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_row", F.col("_mid").bitwiseAND(F.lit(low_bits)) + 1
     )

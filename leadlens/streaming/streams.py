@@ -33,16 +33,13 @@ def read_table_stream(spark: SparkSession, folder: str, table: str, file_pattern
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table from a folder, in arrival order.
 
-    `file_pattern` selects the table's files when the folder holds other
-    tables too (default: `<table>*.parquet`).
+    `file_pattern` selects the table's files, or folders of part files, when
+    the folder holds other tables too (default: `<table>*.parquet`).
     """
-    reader = (
-        spark.readStream.schema(struct_schema(TABLE_COLUMNS[table]))
-        .option("pathGlobFilter", file_pattern or f"{table}*.parquet")
-    )
+    reader = spark.readStream.schema(struct_schema(TABLE_COLUMNS[table]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_pattern or f'{table}*.parquet'}")
 
 
 def daily_counts(leads: DataFrame, tz: str = C.REPORT_ZONE) -> DataFrame:
