@@ -1,14 +1,6 @@
--- Clean leads: rows where every test-record test is definitely false, plus
--- the local first-contact day and the source label.
-SELECT *,
+-- Clean leads: every rule says no. With the local first-contact day and the source label.
+SELECT * EXCLUDE (by_phone, by_name, by_email, by_contact_key, by_no_contact),
        CAST(timezone('$tz', first_contact_at) AS DATE) AS day,
        coalesce(source, '(sin fuente)') AS source_label
-FROM lead_report
-WHERE NOT (
-    regexp_matches(coalesce(customer_phone, ''), '^(eval-|audit|test-|post|posthc)', 'i')
-    OR customer_name ILIKE '%test%'
-    OR customer_name ILIKE 'web visitor%'
-    OR coalesce(customer_email, '') ILIKE '%@test.com'
-    OR regexp_matches(contact_key, '^[+]?[0-9]{1,3}$$')
-    OR (customer_name IS NULL AND customer_phone IS NULL AND customer_email IS NULL)
-)
+FROM ($test_record_rules)
+WHERE NOT by_phone AND NOT by_name AND NOT by_email AND NOT by_contact_key AND NOT by_no_contact

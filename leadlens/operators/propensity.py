@@ -24,9 +24,8 @@ from leadlens.functions import columns as X
 
 CATEGORICAL = ("source_key", "stage_key", "status_key")
 NUMERIC = ("ai", "log_calls", "log_chats", "crm_probability", "crm_probability_missing", "weekday", "hour")
-# The win model must not see the CRM's probability it is compared with; it
-# learns from the lead's current status and engagement instead, as a
-# stage-based CRM probability would.
+# The win model sees neither the CRM's probability it is compared with nor the
+# status and stage, which are set when a lead closes and tell the outcome.
 WON_NUMERIC = ("ai", "handed", "log_calls", "log_chats", "weekday", "hour")
 
 
@@ -112,7 +111,7 @@ def handoff_propensity(leads: DataFrame, as_of: dt.date, tz: str = C.REPORT_ZONE
 
 
 def won_pipeline() -> Pipeline:
-    return _pipeline("label", categorical=("source_key", "stage_key", "status_key"), numeric=WON_NUMERIC)
+    return _pipeline("label", categorical=("source_key",), numeric=WON_NUMERIC)
 
 
 def handoff_pipeline() -> Pipeline:
@@ -120,10 +119,16 @@ def handoff_pipeline() -> Pipeline:
 
 
 def won_propensity(leads: DataFrame, tz: str = C.REPORT_ZONE) -> DataFrame:
-    """A model close probability (0-100) next to the CRM's own for every lead."""
+    """A model close probability (0-100) for every open lead, next to the CRM's own.
+
+    Learns from settled leads, those won or with a disposition; their own
+    model probability is null, as are all without a settled lead to learn from.
+    """
     features = lead_features(leads, tz).withColumn("label", X.is_true("odoo_won").cast("double"))
-    if _has_rows(features):
-        scored = _score(fit_cached(won_pipeline(), features), features, "score")
+    settled = X.is_true("odoo_won") | F.col("disposition").isNotNull()
+    past = features.filter(settled)
+    if _has_rows(past):
+        scored = _score(fit_cached(won_pipeline(), past), features, "score").withColumn("score", F.when(~settled, F.col("score")))
     else:
         scored = features.withColumn("score", F.lit(None).cast("double"))
     return scored.select(

@@ -1,26 +1,6 @@
-WITH r AS (
-    SELECT regexp_matches(coalesce(customer_phone, ''), '^(eval-|audit|test-|post|posthc)', 'i') AS t_phone,
-           (customer_name ILIKE '%test%' OR customer_name ILIKE 'web visitor%') AS t_name,
-           coalesce(customer_email, '') ILIKE '%@test.com' AS t_email,
-           regexp_matches(contact_key, '^[+]?[0-9]{1,3}$$') AS t_key,
-           (customer_name IS NULL AND customer_phone IS NULL AND customer_email IS NULL) AS t_none
-    FROM lead_report
-), f AS (
-    SELECT coalesce(t_phone, false) AS p, coalesce(t_name, false) AS n, coalesce(t_email, false) AS e,
-           coalesce(t_key, false) AS k, coalesce(t_none, false) AS z,
-           coalesce(NOT (t_phone OR t_name OR t_email OR t_key OR t_none), false) AS kept
-    FROM r
-), t AS (
-    SELECT count(*) FILTER (WHERE p) AS phone, count(*) FILTER (WHERE n) AS name,
-           count(*) FILTER (WHERE e) AS email, count(*) FILTER (WHERE k) AS contact_key,
-           count(*) FILTER (WHERE z) AS no_contact,
-           count(*) FILTER (WHERE NOT kept AND NOT (p OR n OR e OR k OR z)) AS null_only,
-           count(*) FILTER (WHERE NOT kept) AS dropped, count(*) FILTER (WHERE kept) AS kept
-    FROM f
-)
-SELECT 'phone' AS rule, phone AS rows, dropped, kept FROM t
-UNION ALL SELECT 'name', name, dropped, kept FROM t
-UNION ALL SELECT 'email', email, dropped, kept FROM t
-UNION ALL SELECT 'contact_key', contact_key, dropped, kept FROM t
-UNION ALL SELECT 'no_contact', no_contact, dropped, kept FROM t
-UNION ALL SELECT 'null_only', null_only, dropped, kept FROM t
+WITH quarantined AS ($test_record_quarantine),
+totals AS (SELECT count(*) AS dropped, (SELECT count(*) FROM lead_report) - count(*) AS kept FROM quarantined)
+SELECT replace(rule, 'rule_', '') AS rule, count(*) FILTER (WHERE hit) AS rows, any_value(dropped) AS dropped, any_value(kept) AS kept
+FROM (UNPIVOT (SELECT rule_phone, rule_name, rule_email, rule_contact_key, rule_no_contact, null_only FROM quarantined) ON COLUMNS(*) INTO NAME rule VALUE hit)
+CROSS JOIN totals
+GROUP BY rule

@@ -1,19 +1,6 @@
-WITH r AS (
-    SELECT lead_id, source,
-           regexp_matches(coalesce(customer_phone, ''), '^(eval-|audit|test-|post|posthc)', 'i') AS t_phone,
-           (customer_name ILIKE '%test%' OR customer_name ILIKE 'web visitor%') AS t_name,
-           coalesce(customer_email, '') ILIKE '%@test.com' AS t_email,
-           regexp_matches(contact_key, '^[+]?[0-9]{1,3}$$') AS t_key,
-           (customer_name IS NULL AND customer_phone IS NULL AND customer_email IS NULL) AS t_none
-    FROM lead_report
-), f AS (
-    SELECT lead_id, source,
-           coalesce(t_phone, false) AS rule_phone, coalesce(t_name, false) AS rule_name,
-           coalesce(t_email, false) AS rule_email, coalesce(t_key, false) AS rule_contact_key,
-           coalesce(t_none, false) AS rule_no_contact,
-           coalesce(NOT (t_phone OR t_name OR t_email OR t_key OR t_none), false) AS kept
-    FROM r
-)
-SELECT lead_id, source, rule_phone, rule_name, rule_email, rule_contact_key, rule_no_contact,
+SELECT lead_id, source,
+       by_phone IS TRUE AS rule_phone, by_name IS TRUE AS rule_name, by_email IS TRUE AS rule_email,
+       by_contact_key IS TRUE AS rule_contact_key, by_no_contact IS TRUE AS rule_no_contact,
        NOT (rule_phone OR rule_name OR rule_email OR rule_contact_key OR rule_no_contact) AS null_only
-FROM f WHERE NOT kept
+FROM ($test_record_rules)
+WHERE (NOT by_phone AND NOT by_name AND NOT by_email AND NOT by_contact_key AND NOT by_no_contact) IS NOT TRUE
