@@ -22,7 +22,7 @@ _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np
 _POWERS = {int(_ODD): np.ones(1, np.uint64), int(_ODD_INVERSE): np.ones(1, np.uint64)}
 
 #: Bytes of text that are handled at once; it bounds the arrays, not the texts.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 
 def byte_table(separators: bytes, lower: bool) -> np.ndarray:
@@ -45,7 +45,7 @@ ALPHANUMERIC_LOWER = byte_table(bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     known = _POWERS[int(base)]
     if len(known) < n:
-        known = np.full(max(n, 2 * len(known)), base, np.uint64)
+        known = np.full(n + CHUNK_BYTES // 8, base, np.uint64)
         known[0] = 1
         known = _POWERS[int(base)] = np.multiply.accumulate(known)
     return known[:n]
@@ -132,7 +132,7 @@ def words_of(texts: pa.Array, table: np.ndarray) -> Words:
     codes = np.empty(len(starts), np.uint64)
     done = 0
     while done < len(starts):
-        upto = max(done + 1, int(np.searchsorted(ends, starts[done] + 2 * CHUNK_BYTES, "right")))
+        upto = max(done + 1, int(np.searchsorted(ends, starts[done] + CHUNK_BYTES, "right")))
         low = starts[done]
         codes[done:upto] = run_codes(table[data[low : ends[upto - 1]]], starts[done:upto] - low, ends[done:upto] - low)
         done = upto
