@@ -44,8 +44,8 @@ class KeyFilter:
         )
         self.mask = np.int64((1 << bits) - 1)
         self.words = np.zeros(1 << (bits - 6), np.int64)
-        for row in words.toLocalIterator():
-            self.words[row["word"]] = row["bits"]
+        found = words.toArrow()  # rows as Python objects would take many times the room
+        self.words[found["word"].to_numpy()] = found["bits"].to_numpy()
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         slot = keys.view(np.int64) & self.mask
