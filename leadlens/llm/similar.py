@@ -17,7 +17,9 @@ documents, so few pairs are ever compared:
    All others are compared with it, which settles most links.
 5. Regions that still hold several components are joined recursively: two
    points are compared only if their distances to the pivot, by the triangle
-   inequality on the parts inside and outside of it, leave room for a link.
+   inequality on the parts inside and outside of it, leave room for a link, and
+   if the parities of their shingles, which differ in at most as many places as
+   the sets do, allow one.
 
 No step pairs up a group of copies: they are one point, or linked through a
 pivot. Sets are compared by 64-bit codes of shingles. Documents without words,
@@ -38,6 +40,8 @@ from leadlens.llm import wordcodes as W
 from leadlens.llm.keys import ROW_KEY, KeyFilter, texts_of, with_row_key
 
 SHINGLE = 5
+#: 64-bit words of a set's parities: the bit of a slot tells whether an odd number of shingles falls into it.
+_PARITY_WORDS = 8
 #: Shingles that a set of n may lack of a partner's.
 _LACKING = "cast(floor(n / 5) as int)"
 
@@ -78,12 +82,23 @@ def _outline_column(size: int) -> Column:
     return outline("text")
 
 
+def _parities(codes: np.ndarray) -> np.ndarray:
+    slots = (codes & np.uint64(64 * _PARITY_WORDS - 1)).astype(np.int64)
+    return np.packbits((np.bincount(slots, minlength=64 * _PARITY_WORDS) & 1).astype(np.uint8)).view(np.uint64)
+
+
 def _set_column(size: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return W.by_chunk(lambda c: _list_array(_sets(c.column(0), size)), texts)
+    """shingles: codes of the text's shingles. parity: their parities."""
+
+    def set_of(chunk: pa.RecordBatch) -> pa.Array:
+        sets = _sets(chunk.column(0), size)
+        return pa.StructArray.from_arrays([_list_array(sets), _list_array([_parities(s) for s in sets])], ["shingles", "parity"])
+
+    @F.arrow_udf("shingles array<bigint>, parity array<bigint>")
+    def shingle_set(texts: pa.Array) -> pa.Array:
+        return W.by_chunk(set_of, texts)
 
-    return shingles("text")
+    return shingle_set("text")
 
 
 def _with_company(points: DataFrame, shared: DataFrame) -> DataFrame:
@@ -113,7 +128,7 @@ def similar_points(docs: DataFrame, outlines: DataFrame, size: int = SHINGLE) ->
     """Links (a, b) between points that connect the same components as all links do."""
     shared = outlines.select(F.explode("near").alias("shingle"), "point").groupBy("shingle").agg(F.min("point").alias("p"), F.max("point").alias("q")).filter("p <> q")
     points = materialize(_with_company(outlines.filter("n > 0"), materialize(shared.select("shingle"))).drop("near").dropDuplicates(["point"]))
-    sets = materialize(texts_of(docs, points).select("point", "n", _set_column(size).alias("shingles")))
+    sets = materialize(texts_of(docs, points).select("point", "n", _set_column(size).alias("s")).select("point", "n", "s.*"))
 
     rows = sets.select("point", "n", F.explode("shingles").alias("shingle"))
     counts = rows.groupBy("shingle").agg(F.count("*").alias("points")).filter("points > 1")
@@ -135,19 +150,17 @@ def similar_points(docs: DataFrame, outlines: DataFrame, size: int = SHINGLE) ->
     group = F.coalesce("component", "point").alias("group")
     open_rows = (
         placed.join(inside, ["pivot", "point"], "left").join(groups.withColumnRenamed("node", "point"), "point", "left")
-        .select("region", "point", "n", group, F.coalesce("common", "n").alias("within"))
-        .withColumn("outside", F.lit(0))
+        .select("region", "point", "n", group, F.coalesce("common", "n").alias("within"), (F.col("n") - F.coalesce("common", "n") - F.col("own")).alias("outside"))
     )
-    own = placed.select("point", "own").distinct()
-    open_rows = open_rows.join(own, "point").withColumn("outside", F.col("n") - F.col("within") - F.col("own"))
     mixed = open_rows.groupBy("region").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g <> h").select("region")
-    open_rows = materialize(open_rows.join(mixed, "region"))
+    open_rows = materialize(open_rows.join(mixed, "region").join(sets.select("point", "parity"), "point"))
     x, y = open_rows.alias("x"), open_rows.alias("y")
     room = F.least("x.within", "y.within") + F.greatest(F.lit(0), F.least("x.outside", "y.outside"))
+    apart = sum(F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(_PARITY_WORDS))
     rest = x.join(
         y,
         (F.col("x.region") == F.col("y.region")) & (F.col("x.point") < F.col("y.point")) & (F.col("x.group") != F.col("y.group"))
-        & (180 * room >= 80 * (F.col("x.n") + F.col("y.n"))),
+        & (180 * room >= 80 * (F.col("x.n") + F.col("y.n"))) & (9 * apart <= F.col("x.n") + F.col("y.n")),
     ).select(F.col("x.point").alias("a"), F.col("y.point").alias("b")).distinct()
     return linked.unionByName(_compare(rest, sets).filter("links").select("a", "b"))
 
