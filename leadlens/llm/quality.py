@@ -99,6 +99,16 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array([docs.tobytes()]), pa.array([counts.tobytes()])], ["docs", "counts"])
 
 
+def _log_ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The log ratios that the summed counts give."""
+    for batch in _add_up(batches):
+        docs, counts = (np.frombuffer(column[0].as_py(), np.int64) for column in batch.columns)
+        (every, target), (raw, like) = docs, counts.reshape(2, -1)
+        if target:
+            ratios = np.log((like + SMOOTHING) / (raw * (target / every) + SMOOTHING))
+            yield pa.record_batch([pa.array([np.where(ratios < UNLIKE, ratios, 0).astype(np.float32).tobytes()])], ["ratios"])
+
+
 def fit_log_ratios(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> np.ndarray:
     """Log ratio of target to raw text for each place of the table; 0 where they don't clearly differ."""
     labelled = labels.filter("doc_id is not null").groupBy(F.col("doc_id").alias("label_id")).agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("target"))
@@ -109,14 +119,9 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LAB
     while parts > 1:
         parts = -(-parts // 32)
         sums = sums.repartition(parts).mapInArrow(_add_up, "docs binary, counts binary")
-    found = sums.collect()
-    if not found:
-        return np.zeros(1 << BITS, np.float32)
-    (every, target), (raw, like) = np.frombuffer(found[0].docs, np.int64), np.frombuffer(found[0].counts, np.int64).reshape(2, -1)
-    if not target:
-        return np.zeros(1 << BITS, np.float32)
-    ratios = np.log((like + SMOOTHING) / (raw * (target / every) + SMOOTHING))
-    return np.where(ratios < UNLIKE, ratios, 0).astype(np.float32)
+    # Counts become ratios in a task: the driver receives a quarter of their bytes.
+    found = sums.mapInArrow(_log_ratios, "ratios binary").toArrow()["ratios"]
+    return np.frombuffer(found[0].as_py(), np.float32) if len(found) else np.zeros(1 << BITS, np.float32)
 
 
 def log_weight(ratios: np.ndarray, column: str = "text") -> Column:
