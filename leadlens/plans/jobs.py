@@ -32,6 +32,7 @@ from leadlens.operators import (
 )
 from leadlens.sources import reports, tables
 from leadlens.sources import spend as spend_source
+from leadlens.sources.runs import new_run
 
 DateLike = dt.date | str | None
 
@@ -363,8 +364,8 @@ def time_to_handoff(spark: SparkSession, tables_dir: str, tz: str = C.REPORT_ZON
 
 
 def write_current_leads(spark: SparkSession, tables_dir: str, output_path: str) -> None:
-    """Write the current lead table; rerunning after a stop rewrites the same rows."""
-    lead_changes_merge(spark, tables_dir).write.mode("overwrite").parquet(output_path)
+    """Write the current lead table as a new run below output_path; newest_run names the one to read."""
+    lead_changes_merge(spark, tables_dir).write.parquet(new_run(output_path))
 
 
 # Identity and reach -------------------------------------------------------------------------

@@ -19,6 +19,7 @@ from leadlens.operators.metrics import FUNNEL_SHARE_ORDER, unpivot_deltas
 from leadlens.functions import columns as X
 from leadlens.plans.report import SANKEY_KEYS
 from leadlens.sources.reports import SOURCE_ROW_TYPE, document_measures, get, latest_documents, list_length
+from leadlens.sources.runs import newest_run
 
 SANKEY_ROW_TYPE = "struct<fuente:string," + ",".join(f"{v}:bigint" for v in SANKEY_KEYS.values()) + ">"
 
@@ -135,12 +136,12 @@ def _edges_by_day(flow: DataFrame) -> DataFrame:
 
 
 def published_page_metrics(spark: SparkSession, path: str, tz: str = C.REPORT_ZONE) -> DataFrame:
-    """Page metrics of the report(s) published at `path` (JSON Lines, one document per line).
+    """Page metrics of the report last published below `path` (JSON Lines, one document per line).
 
     The published lines are read as report bodies, so the page's numbers come
     from exactly what was published, through the same operators as the archive.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.text(newest_run(spark, path))
     as_snapshots = lines.select(
         F.xxhash64("value").alias("snapshot_id"),
         F.current_timestamp().alias("committed_at"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadlens import config as C
 from leadlens.functions.session import run_folder
 from leadlens.operators.changes import merge_winners
+from leadlens.sources.runs import new_run, newest_run
 from leadlens.sources.tables import read_leads
 from leadlens.streaming import streams
 
@@ -66,7 +67,8 @@ def lead_changes_stream_upsert(spark: SparkSession, tables_dir: str, output: str
     The stream maintains each lead's winning change; the current table is
     the lead table (from `leads_dir`, default `tables_dir`) with those
     winners applied, exactly as the batch merge does. With `current_dir`
-    the current table is also written there, replacing the previous one.
+    the current table is also written there, as a new run that readers find
+    by newest_run.
     `compacted` names a copy made by streams.compact_winners, so only the
     batches written since it are read.
     """
@@ -76,6 +78,6 @@ def lead_changes_stream_upsert(spark: SparkSession, tables_dir: str, output: str
     winners = streams.read_winners(spark, output, compacted)
     current = merge_winners(read_leads(spark, leads_dir or tables_dir), winners)
     if current_dir:
-        current.write.mode("overwrite").parquet(current_dir)
-        return spark.read.parquet(current_dir)
+        current.write.parquet(new_run(current_dir))
+        return spark.read.parquet(newest_run(spark, current_dir))
     return current

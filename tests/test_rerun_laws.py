@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadlens.plans import jobs
 from leadlens.sources import reports
+from leadlens.sources.runs import newest_run
 from leadlens.sources.tables import read_table
 
 
@@ -51,6 +53,16 @@ def test_archive_sets_unparsable_documents_apart(spark, data_root):
 def test_current_lead_table_rewrite_is_idempotent(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="leadlens-current-"), "leads")
     jobs.write_current_leads(spark, sf001, out)
-    first = _rows(spark.read.parquet(out))
+    first = _rows(spark.read.parquet(newest_run(spark, out)))
     jobs.write_current_leads(spark, sf001, out)
-    assert _rows(spark.read.parquet(out)) == first == _rows(jobs.lead_changes_merge(spark, sf001))
+    assert _rows(spark.read.parquet(newest_run(spark, out))) == first == _rows(jobs.lead_changes_merge(spark, sf001))
+
+
+def test_failed_run_leaves_the_last_report_readable(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="leadlens-report-"), "published")
+    with pytest.raises(FileNotFoundError):
+        newest_run(spark, out)
+    reports.write_report(spark.range(1), out)
+    with pytest.raises(Exception, match="stopped midway"):
+        reports.write_report(spark.range(1).select(F.raise_error(F.lit("stopped midway")).alias("id")), out)
+    assert [r.id for r in spark.read.json(newest_run(spark, out)).collect()] == [0]

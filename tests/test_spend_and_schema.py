@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from leadlens.sources.spend import spend_from_payloads, spend_payload_audit
 from leadlens.operators import spend
 from leadlens.sources import spend as spend_source
 from leadlens.sources.tables import SchemaMismatch, SPEND_PAYLOAD_COLUMNS, conform, scan_leads, struct_schema
@@ -101,3 +102,11 @@ def test_scan_keeps_values_and_accepts_wall_clock_utc(spark, tmp_path, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert sorted(a) == sorted(b)
     assert conform(raw, [("lead_id", raw.schema["lead_id"].dataType)]).count() == raw.count()
+
+
+def test_spend_too_large_to_store_is_bad(spark):
+    # Made-up response with an amount beyond 18 digits.
+    rows = [("f1", "s", "c", None, '{"data": [{"spend": "12345678901234567890.00"}]}')]
+    payloads = spark.createDataFrame(rows, "fetch_id string, source string, campaign_id string, fetched_at timestamp, body string")
+    assert spend_payload_audit(payloads).first().problem == "bad_spend"
+    assert spend_from_payloads(payloads).first().spend is None
