@@ -16,6 +16,8 @@ PAGES = {
     f"<html><body><div id=menu><a>Home</a></div><div class='content'><h2>Title</h2><p>{LONG}<p>{LONG}</div><div class=sidebar>{LONG}</div></body>": f"Title\n{LONG}\n{LONG}",
     f"<body><header><h1>Site</h1></header><main><header><h1>T &amp; U</h1></header><p>a<br>b <i>c</i>d\n\n e</p><ul><li>x<li>y</ul><p>{LONG}</p></main><footer>f</footer>": f"T & U\na b cd e\nx\ny\n{LONG}",
     f"<article><p>{LONG}</p><section id='comments'><p>{LONG}</p></section><div class=\"ad\">buy</div><form><p>Your mail</p></form><p>End</p></article>": f"{LONG}\nEnd",
+    f"<body><div style='overflow:hidden'><p>{LONG} <a href='/hidden-valley'>One</a> <a href=/p?id=search>two</a> <a title='a class=ad' data-id=menu>three</a></p></div></body>": f"{LONG} One two three",
+    f"<article><p>{LONG}</p><p hidden>no</p><p aria-hidden='true'>no</p><div data-x='1' CLASS=ad>no</div></article>": LONG,
     "<p>only": "only",
     f"<article><script>if (a < b) '<p>no</p>'</script><style>p</style><!-- <p>no</p> --><p>{LONG} 1 &lt; 2 &eacute;</p": f"{LONG} 1 < 2 é",
     "": "",
