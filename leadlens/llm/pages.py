@@ -6,10 +6,12 @@ are divided by the number of pieces: articles have long, punctuated pieces,
 link lists and labels short and bare ones. Both ratios are smoothed over
 neighbouring paths, since headings and captions stand among paragraphs, and
 multiplied. Paths above the page's threshold are content. The page's main
-element is the innermost one that holds the content paths' text; its whole text
-is returned, but for the parts that never belong to an article: menus, headers
-and footers of the page, sidebars, notices, adverts, forms, scripts, styles and
-reader comments, which tags and class names tell.
+element is the innermost one that holds all text of the content paths and the
+headings above it, or the article or main element with most of that text. Its
+whole text is returned, with the page's title if that stands elsewhere, but for
+the parts that never belong to an article: menus, headers and footers of the
+page, sidebars, notices, adverts, forms, scripts, styles and reader comments,
+which tags and class names tell.
 
 Character references are decoded, white space inside a block becomes one
 space, and blocks are joined by a line break. Null and empty pages have the
@@ -38,6 +40,7 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s",
            "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
 _SECTIONS = {"html", "body", "main", "article", "section", "div", "td", "center"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Words in class, id or role that mark parts outside the article.
 _OUTSIDE = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "nav", "navbar", "navigation", "menu",
             "breadcrumb", "breadcrumbs", "sidebar", "footer", "cookie", "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe", "share",
@@ -123,28 +126,60 @@ def _content_paths(blocks: list[tuple[int, int, str]]) -> set[int]:
     return {path for path, i in order.items() if fused[i] >= threshold}
 
 
+def _within(elements: list[tuple[int, str]], roots: list[int]) -> np.ndarray:
+    """Which elements are one of `roots` or stand in one."""
+    within = np.zeros(len(elements), bool)
+    within[roots] = True
+    for element in range(1, len(elements)):  # children come after their parents
+        within[element] |= within[elements[element][0]]
+    return within
+
+
+def _article(blocks: list[tuple[int, int, str]], elements: list[tuple[int, str]]) -> list[int]:
+    """The element that holds the article and, if it stands elsewhere, the one that holds its title."""
+    content, held = _content_paths(blocks), np.zeros(len(elements), np.int64)
+    for element, path, text in blocks:
+        if path in content:
+            held[element] += len(text)
+    marked = _within(elements, [e for e, (_, tag) in enumerate(elements) if tag in ("article", "main")])
+    if 2 * held[marked].sum() >= held.sum():
+        held[~marked] = 0
+    first = np.flatnonzero(held)[0]
+    for element in range(len(elements) - 1, 0, -1):
+        held[elements[element][0]] += held[element]
+    root = max(e for e in np.flatnonzero(held == held[0]).tolist() if e == 0 or elements[e][1] in _SECTIONS)
+    above = [root]
+    while above[-1] > 0:
+        above.append(elements[above[-1]][0])
+    root = max((e for e in above if elements[e][1] in ("article", "main")), key=above.index, default=root)
+
+    def block_of(element: int) -> int:
+        while elements[element][1] in _INLINE:
+            element = elements[element][0]
+        return element
+
+    # Headings before the article that rank above its own: beside it they widen it, elsewhere only the page's title counts.
+    headings = {e: int(elements[e][1][1]) for e in (block_of(block[0]) for block in blocks) if elements[e][1] in _HEADINGS}
+    inside = _within(elements, [root])
+    inner, top = min((rank for e, rank in headings.items() if inside[e]), default=7), min(headings.values(), default=7)
+    for heading, rank in reversed(headings.items()):
+        if heading < first and rank < inner:
+            holder = block_of(elements[heading][0])
+            if holder in above and elements[root][1] in ("article", "main"):
+                return [root, heading]
+            if holder in above:
+                root, inner = holder, rank
+            elif rank == top:
+                return [root, holder]
+    return [root]
+
+
 def main_text(page: str | None) -> str:
     """Main text of one page, its blocks joined by line breaks."""
     blocks, elements = _blocks(page or "")
     if not blocks:
         return ""
-    content = _content_paths(blocks)
-    held = np.zeros(len(elements))
-    for element, path, text in blocks:
-        if path in content:
-            held[element] += len(text)
-    for element in range(len(elements) - 1, 0, -1):  # children come after their parents
-        held[elements[element][0]] += held[element]
-    root = max((e for e in range(len(elements)) if held[e] >= 0.5 * held[0] and (e == 0 or elements[e][1] in _SECTIONS)), default=0)
-    above = root
-    while above > 0:
-        if elements[above][1] in ("article", "main"):
-            root = above
-        above = elements[above][0]
-    inside = np.zeros(len(elements), bool)
-    inside[root] = True
-    for element in range(root + 1, len(elements)):
-        inside[element] = inside[elements[element][0]]
+    inside = _within(elements, _article(blocks, elements))
     return "\n".join(text for element, _, text in blocks if inside[element])
 
 

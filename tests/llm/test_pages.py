@@ -18,6 +18,12 @@ PAGES = {
     f"<article><p>{LONG}</p><section id='comments'><p>{LONG}</p></section><div class=\"ad\">buy</div><form><p>Your mail</p></form><p>End</p></article>": f"{LONG}\nEnd",
     f"<body><div style='overflow:hidden'><p>{LONG} <a href='/hidden-valley'>One</a> <a href=/p?id=search>two</a> <a title='a class=ad' data-id=menu>three</a></p></div></body>": f"{LONG} One two three",
     f"<article><p>{LONG}</p><p hidden>no</p><p aria-hidden='true'>no</p><div data-x='1' CLASS=ad>no</div></article>": LONG,
+    f"<body><div><a>Home</a></div><div><h1>Title</h1><p>By me</p><div class=body><h2>Part</h2><p>{LONG}</p></div></div></body>": f"Title\nBy me\nPart\n{LONG}",
+    f"<body><div><a>Home</a></div><div><section><h2>A</h2><p>{LONG}</p><p>{LONG}</p></section><section><h2>B</h2><p>{LONG}</p></section></div>": f"A\n{LONG}\n{LONG}\nB\n{LONG}",
+    f"<body><div><h1>Title</h1>By me</div><div><a>Home</a></div><div><p>{LONG}</p><p>{LONG}</p></div></body>": f"Title\nBy me\n{LONG}\n{LONG}",
+    f"<body><header><h1>Site</h1></header><div><h2><a>Title</a></h2><div class=body><p>{LONG}</p></div></div></body>": f"Title\n{LONG}",
+    f"<body><h1>Title</h1><div><a>Home</a></div><article><p>{LONG}</p></article><div>End</div></body>": f"Title\n{LONG}",
+    f"<body><div><article><p>{LONG}</p><p>{LONG}</p></article><article><p>{LONG}</p></article></div><div>End</div></body>": f"{LONG}\n{LONG}\n{LONG}",
     "<p>only": "only",
     f"<article><script>if (a < b) '<p>no</p>'</script><style>p</style><!-- <p>no</p> --><p>{LONG} 1 &lt; 2 &eacute;</p": f"{LONG} 1 < 2 é",
     "": "",
