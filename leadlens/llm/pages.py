@@ -11,7 +11,8 @@ headings above it, or the article or main element with most of that text. Its
 whole text is returned, with the page's title if that stands elsewhere, but for
 the parts that never belong to an article: menus, headers and footers of the
 page, sidebars, notices, adverts, forms, scripts, styles and reader comments,
-which tags and class names tell.
+which tags and class names tell. Names count on containers only. Where just a
+word of a longer name tells it, as in "social-history", the text decides.
 
 Character references are decoded, white space inside a block becomes one
 space, and blocks are joined by a line break. Null and empty pages have the
@@ -49,25 +50,29 @@ _OUTSIDE = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "spons
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def _outside(tag: str, attributes: str, inside_article: bool) -> bool:
-    """Whether an element holds no part of an article."""
+def _outside(tag: str, attributes: str, inside_article: bool) -> bool | None:
+    """Whether an element holds no part of an article; None where only a word of a longer name says so."""
     if tag in _NEVER or (tag == "header" and not inside_article):
         return True
     if tag in ("html", "body", "main", "article") or "=" not in attributes and "hidden" not in attributes.lower():
         return False
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'").lower()
-        if name == "hidden" or (name == "aria-hidden" and value == "true") or (name in ("class", "id", "role") and not _OUTSIDE.isdisjoint(_WORDS.findall(value))):
-            return True
-    return False
+    found = {name.lower(): value.strip("\"'").lower() for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+    if "hidden" in found or found.get("aria-hidden") == "true":
+        return True
+    if tag in _INLINE or tag in _HEADINGS or tag in ("p", "pre"):
+        return False
+    names = " ".join(found.get(name, "") for name in ("class", "id", "role"))
+    if not _OUTSIDE.isdisjoint(names.split()):
+        return True
+    return False if inside_article or _OUTSIDE.isdisjoint(_WORDS.findall(names)) else None
 
 
-def _blocks(page: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, str]]]:
-    """Blocks of text outside the parts that never count, as (element, path, text), and (parent, tag) of each element."""
+def _blocks(page: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, str]], list[int]]:
+    """Blocks of text outside the parts that never count, as (element, path, text), (parent, tag) of each element, and the doubtful elements."""
     elements: list[tuple[int, str]] = [(-1, "")]
     paths: dict[tuple[int, str], int] = {}
     stack = [(0, "", 0, False)]  # element, tag, path, outside
-    blocks, parts, at = [], [], 0
+    blocks, doubtful, parts, at = [], [], [], 0
 
     def close_block() -> None:
         if parts:
@@ -108,10 +113,13 @@ def _blocks(page: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, str]
             parent, _, path, outside = stack[-1]
             path = paths.setdefault((path, tag), len(paths) + 1)
             inside_article = any(open_tag in ("article", "main") for _, open_tag, _, _ in stack)
-            stack.append((len(elements), tag, path, outside or _outside(tag, attributes, inside_article)))
+            found = _outside(tag, attributes, inside_article)
+            if found is None:
+                doubtful.append(len(elements))
+            stack.append((len(elements), tag, path, outside or bool(found)))
             elements.append((parent, tag))
     close_block()
-    return blocks, elements
+    return blocks, elements, doubtful
 
 
 def _content_paths(blocks: list[tuple[int, int, str]]) -> set[int]:
@@ -135,6 +143,38 @@ def _within(elements: list[tuple[int, str]], roots: list[int]) -> np.ndarray:
     return within
 
 
+def _block_of(elements: list[tuple[int, str]], element: int) -> int:
+    """The innermost element around that is not an inline one."""
+    while elements[element][1] in _INLINE:
+        element = elements[element][0]
+    return element
+
+
+def _without_doubtful(blocks: list[tuple[int, int, str]], elements: list[tuple[int, str]], doubtful: list[int]) -> list[tuple[int, int, str]]:
+    """The blocks, less those of doubtful elements that neither hold the page's title nor text like the rest of its content."""
+    headings = [e for e in (_block_of(elements, block[0]) for block in blocks) if elements[e][1] in _HEADINGS]
+    title = min(headings, key=lambda e: elements[e][1], default=None)
+    end = list(range(1, len(elements) + 1))  # an element's parts follow it
+    for element in range(len(elements) - 1, 0, -1):
+        end[elements[element][0]] = max(end[elements[element][0]], end[element])
+
+    def lengths(blocks: list[tuple[int, int, str]]) -> dict[int, int]:
+        """Length of the text in each doubtful element."""
+        sums = np.zeros(len(elements) + 1, np.int64)
+        for element, _, text in blocks:
+            sums[element + 1] += len(text)
+        sums = sums.cumsum()
+        return {e: sums[end[e]] - sums[e] for e in doubtful}
+
+    every, total = lengths(blocks), sum(len(text) for _, _, text in blocks)
+    doubtful = [e for e in doubtful if not (2 * every[e] > total if title is None else e <= title < end[e])]
+    doubted = _within(elements, doubtful)
+    content = _content_paths([b for b in blocks if not doubted[b[0]]] or blocks)
+    like = lengths([b for b in blocks if b[1] in content])
+    outside = _within(elements, [e for e in doubtful if 2 * like[e] < every[e]])
+    return [b for b in blocks if not outside[b[0]]] or blocks
+
+
 def _article(blocks: list[tuple[int, int, str]], elements: list[tuple[int, str]]) -> list[int]:
     """The element that holds the article and, if it stands elsewhere, the one that holds its title."""
     content, held = _content_paths(blocks), np.zeros(len(elements), np.int64)
@@ -153,18 +193,13 @@ def _article(blocks: list[tuple[int, int, str]], elements: list[tuple[int, str]]
         above.append(elements[above[-1]][0])
     root = max((e for e in above if elements[e][1] in ("article", "main")), key=above.index, default=root)
 
-    def block_of(element: int) -> int:
-        while elements[element][1] in _INLINE:
-            element = elements[element][0]
-        return element
-
     # Headings before the article that rank above its own: beside it they widen it, elsewhere only the page's title counts.
-    headings = {e: int(elements[e][1][1]) for e in (block_of(block[0]) for block in blocks) if elements[e][1] in _HEADINGS}
+    headings = {e: int(elements[e][1][1]) for e in (_block_of(elements, block[0]) for block in blocks) if elements[e][1] in _HEADINGS}
     inside = _within(elements, [root])
     inner, top = min((rank for e, rank in headings.items() if inside[e]), default=7), min(headings.values(), default=7)
     for heading, rank in reversed(headings.items()):
         if heading < first and rank < inner:
-            holder = block_of(elements[heading][0])
+            holder = _block_of(elements, elements[heading][0])
             if holder in above and elements[root][1] in ("article", "main"):
                 return [root, heading]
             if holder in above:
@@ -176,7 +211,9 @@ def _article(blocks: list[tuple[int, int, str]], elements: list[tuple[int, str]]
 
 def main_text(page: str | None) -> str:
     """Main text of one page, its blocks joined by line breaks."""
-    blocks, elements = _blocks(page or "")
+    blocks, elements, doubtful = _blocks(page or "")
+    if blocks and doubtful:
+        blocks = _without_doubtful(blocks, elements, doubtful)
     if not blocks:
         return ""
     inside = _within(elements, _article(blocks, elements))

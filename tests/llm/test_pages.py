@@ -24,10 +24,14 @@ PAGES = {
     f"<body><header><h1>Site</h1></header><div><h2><a>Title</a></h2><div class=body><p>{LONG}</p></div></div></body>": f"Title\n{LONG}",
     f"<body><h1>Title</h1><div><a>Home</a></div><article><p>{LONG}</p></article><div>End</div></body>": f"Title\n{LONG}",
     f"<body><div><article><p>{LONG}</p><p>{LONG}</p></article><article><p>{LONG}</p></article></div><div>End</div></body>": f"{LONG}\n{LONG}\n{LONG}",
+    f"<article><h2 id=related-work>A</h2><p>{LONG} <span class=comment># b</span></p><section id=social-history><p>Short</p></section><div class='x share'>no</div></article>": f"A\n{LONG} # b\nShort",
+    f"<body><div class=has-sidebar><h1>A</h1><section id=history><p>{LONG}</p></section><section id=social-history><h2>B</h2><p>{LONG}</p></section><div class=related-posts><ul><li>C</ul></div></div>": f"A\n{LONG}\nB\n{LONG}",
+    f"<body><div class=no-sidebar><p>{LONG}</p></div><div class=site-footer>Us</div>": LONG,
     "<p>only": "only",
     f"<article><script>if (a < b) '<p>no</p>'</script><style>p</style><!-- <p>no</p> --><p>{LONG} 1 &lt; 2 &eacute;</p": f"{LONG} 1 < 2 é",
     "": "",
     "<div></div>": "",
+    "<div class=site-menu></div>": "",
     "a < b": "a < b",
 }
 
