@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>|<[a-zA-Z!?/][^<>]*\Z|([^<]+|<)""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_UNQUOTED_END = re.compile(r"""=\s*[^\s"']+\Z""")
 _WORDS = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 
@@ -99,6 +100,8 @@ def _blocks(page: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, str]
             if any(open_tag == tag for _, open_tag, _, _ in stack):
                 while stack.pop()[1] != tag:
                     pass
+        elif tag in ("svg", "math") and attributes.endswith("/") and not _UNQUOTED_END.search(attributes):
+            pass  # empty: these two may close themselves
         elif tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)

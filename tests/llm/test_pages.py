@@ -27,6 +27,7 @@ PAGES = {
     f"<article><h2 id=related-work>A</h2><p>{LONG} <span class=comment># b</span></p><section id=social-history><p>Short</p></section><div class='x share'>no</div></article>": f"A\n{LONG} # b\nShort",
     f"<body><div class=has-sidebar><h1>A</h1><section id=history><p>{LONG}</p></section><section id=social-history><h2>B</h2><p>{LONG}</p></section><div class=related-posts><ul><li>C</ul></div></div>": f"A\n{LONG}\nB\n{LONG}",
     f"<body><div class=no-sidebar><p>{LONG}</p></div><div class=site-footer>Us</div>": LONG,
+    f"<article><p>{LONG}</p><svg class='x' /><p>a</p><math/><p>b</p><svg href=/x/>no</svg><p>c</p><svg><path/>no</svg><p>End</p></article>": f"{LONG}\na\nb\nc\nEnd",
     "<p>only": "only",
     f"<article><script>if (a < b) '<p>no</p>'</script><style>p</style><!-- <p>no</p> --><p>{LONG} 1 &lt; 2 &eacute;</p": f"{LONG} 1 < 2 é",
     "": "",
