@@ -47,7 +47,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def choose_pivots(points: DataFrame, count: int = PIVOTS, sample: int = SAMPLE, apart: float = LEAST_COSINE) -> np.ndarray:
-    """Up to `count` unit vectors of the most common length, no two of them near copies."""
+    """Up to `count` unit vectors of the most common length, no two of them near copies; one alone stands twice."""
     rows = points.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(sample).collect()
     lengths = [len(r.vector) for r in rows]
     length = max(set(lengths), key=lambda n: (lengths.count(n), n), default=1)
@@ -55,7 +55,8 @@ def choose_pivots(points: DataFrame, count: int = PIVOTS, sample: int = SAMPLE,
     for vector in _unit(np.array([r.vector for r in rows if len(r.vector) == length]).reshape(-1, length)):
         if len(pivots) < count and not (pivots @ vector >= apart).any():
             pivots = np.vstack([pivots, vector])
-    return pivots
+    # A lone pivot counts twice, so that all vectors share two.
+    return np.repeat(pivots, 2, axis=0) if len(pivots) == 1 else pivots
 
 
 def nearest_pivots(pivots: np.ndarray, nearest: int = NEAREST) -> Column:

@@ -55,6 +55,14 @@ def test_links_and_components(spark, block):
     assert sum(a == b for a, b in zip(found, truth)) >= 0.9 * len(truth)
 
 
+@pytest.mark.parametrize("size", [1, 2, 300])
+def test_one_group_of_near_copies(spark, size):
+    rng = random.Random(size)
+    rows = [(i, [10.0] + [rng.gauss(0, 0.3) for _ in range(23)], 0, "p") for i in range(size)]
+    found = near_copies(spark.createDataFrame(rows, ROWS), block=128).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in found) == [(i, size - 1, 0, i == 0) for i in range(size)]
+
+
 def test_stored_embeddings(spark, sf01):
     embeddings = spark.read.parquet(f"{sf01}/embeddings.parquet")
     rows = embeddings.collect()
