@@ -2,7 +2,10 @@
 
 Two generative models over hashed n-grams are counted: one of target text
 (documents labelled good and not toxic), one of all raw text. The ratio of the
-two tells how much less likely an n-gram is in target text than in the corpus.
+two tells how much less likely an n-gram is in target text than in the corpus. An
+n-gram too rare for that is judged by the labelled documents that hold it: by how
+far the share of target documents among them falls short of the usual one, with
+poor and toxic documents taken each for itself. The lower ratio counts.
 A document's importance weight multiplies the ratios of its n-grams that are
 clearly unlike target text, so long documents and short ones are judged alike:
 what a clean document has in common with the corpus neither helps nor hurts. The
@@ -40,6 +43,11 @@ BITS = 20
 MAX_LABELS = 50_000
 #: Documents that each ratio is smoothed by, and the log ratio from which an n-gram counts as unlike target text.
 SMOOTHING, UNLIKE = 5.0, -1.0
+#: Labelled documents with the usual share of target text that are added to those of each n-gram.
+USUAL = 2.0
+#: Labels are target, poor or toxic. Their counts are bounded by the sample of labels and take 4 bytes.
+KINDS = 3
+COUNTS = "docs binary, counts binary, labelled binary"
 ALLOWED, SHARPNESS = 1.5, 2.0
 
 
@@ -72,53 +80,68 @@ def ngram_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (packed >> places).astype(np.int64), ((packed >> np.uint64(BITS)) & low).astype(np.int64), (packed & low).astype(np.int64)
 
 
+def _no_counts() -> list[np.ndarray]:
+    """Number of documents, all and of each label, and for each place those that hold its n-grams: all, and of each label."""
+    return [np.zeros(1 + KINDS, np.int64), np.zeros(1 << BITS, np.int64), np.zeros(KINDS << BITS, np.uint32)]
+
+
+def _as_row(sums: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([part.tobytes()]) for part in sums], ["docs", "counts", "labelled"])
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents that hold each place's n-grams, among all and among target documents: one row a task."""
-    counts, docs = np.zeros((2, 1 << BITS), np.int64), np.zeros(2, np.int64)
+    """The counts of a task's documents: one row a task."""
+    docs, counts, labelled = sums = _no_counts()
 
     def add(chunk: pa.RecordBatch) -> pa.Array:
-        target = chunk.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        kind = chunk.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
         text, first, second = ngram_places(chunk.column(0))
-        docs[:] += len(target), target.sum()
+        docs[0] += len(kind)
+        docs[1:] += np.bincount(kind, minlength=1 + KINDS)[1:]
+        known = np.flatnonzero(kind[text])
         for places in (first, second):
-            counts[0] += np.bincount(places, minlength=1 << BITS)
-            counts[1] += np.bincount(places[target[text]], minlength=1 << BITS)
+            counts[:] += np.bincount(places, minlength=1 << BITS)
+            np.add.at(labelled, ((kind[text[known]] - 1) << BITS) + places[known], 1)
         return chunk.column(1)
 
     for batch in batches:
         W.by_chunk(add, *batch.columns)
-    yield pa.record_batch([pa.array([docs.tobytes()]), pa.array([counts.tobytes()])], ["docs", "counts"])
+    yield _as_row(sums)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, docs = np.zeros(2 << BITS, np.int64), np.zeros(2, np.int64)
+    sums = _no_counts()
     for batch in batches:
-        for one, other in zip(*batch.columns):
-            docs += np.frombuffer(one.as_py(), np.int64)
-            counts += np.frombuffer(other.as_py(), np.int64)
-    yield pa.record_batch([pa.array([docs.tobytes()]), pa.array([counts.tobytes()])], ["docs", "counts"])
+        for part, column in zip(sums, batch.columns):
+            for value in column:
+                part += np.frombuffer(value.as_buffer(), part.dtype)
+    yield _as_row(sums)
 
 
 def _log_ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The log ratios that the summed counts give."""
     for batch in _add_up(batches):
-        docs, counts = (np.frombuffer(column[0].as_py(), np.int64) for column in batch.columns)
-        (every, target), (raw, like) = docs, counts.reshape(2, -1)
+        docs, raw, labelled = (np.frombuffer(column[0].as_buffer(), part.dtype) for column, part in zip(batch.columns, _no_counts()))
+        (every, target, *others), (like, *unlike) = docs, labelled.reshape(KINDS, -1).astype(np.int64)
         if target:
             ratios = np.log((like + SMOOTHING) / (raw * (target / every) + SMOOTHING))
+            for bad, held in zip(others, unlike):
+                usual = target / (target + bad)
+                ratios = np.minimum(ratios, np.log((like / usual + USUAL) / (like + held + USUAL)))
             yield pa.record_batch([pa.array([np.where(ratios < UNLIKE, ratios, 0).astype(np.float32).tobytes()])], ["ratios"])
 
 
 def fit_log_ratios(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> np.ndarray:
     """Log ratio of target to raw text for each place of the table; 0 where they don't clearly differ."""
-    labelled = labels.filter("doc_id is not null").groupBy(F.col("doc_id").alias("label_id")).agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("target"))
+    kind = F.when(F.col("toxic") != 0, 3).when(F.col("quality") != 1, 2).when((F.col("quality") == 1) & (F.col("toxic") == 0), 1)
+    labelled = labels.filter("doc_id is not null").groupBy(F.col("doc_id").alias("label_id")).agg(F.max(kind).alias("kind"))
     sample = labelled.orderBy(F.xxhash64("label_id"), "label_id").limit(max_labels)
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("label_id"), "left")
-    sums = rows.select("text", F.coalesce("target", F.lit(False)).alias("target")).mapInArrow(_count, "docs binary, counts binary")
+    sums = rows.select("text", F.coalesce("kind", F.lit(0)).alias("kind")).mapInArrow(_count, COUNTS)
     parts = rows.rdd.getNumPartitions()
     while parts > 1:
         parts = -(-parts // 32)
-        sums = sums.repartition(parts).mapInArrow(_add_up, "docs binary, counts binary")
+        sums = sums.repartition(parts).mapInArrow(_add_up, COUNTS)
     # Counts become ratios in a task: the driver receives a quarter of their bytes.
     found = sums.mapInArrow(_log_ratios, "ratios binary").toArrow()["ratios"]
     return np.frombuffer(found[0].as_py(), np.float32) if len(found) else np.zeros(1 << BITS, np.float32)

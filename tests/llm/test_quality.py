@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from leadlens.llm.quality import kth_largest, select_like_target
+from leadlens.llm.quality import fit_log_ratios, kth_largest, log_weight, select_like_target
 
 DOCS = "doc_id long, text string, doc string, log_weight int"
 LABELS = "doc_id long, quality int, toxic int"
@@ -42,6 +43,21 @@ def test_held_out_documents(spark):
     assert share("junk") < 0.02
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_held_out_labels_by_language(spark, data_root, size):
+    docs, labels = (spark.read.parquet(f"{data_root}/{size}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(10)) < 3
+    ratios = fit_log_ratios(docs, labels.filter(~held_out))
+    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").otherwise("clean").alias("kind")
+    weighed = docs.join(labels.filter(held_out), "doc_id").select("lang", kind, F.exp(log_weight(ratios)).alias("weight"))
+    found = {(r.lang, r.kind): (r.n, r.kept) for r in weighed.groupBy("lang", "kind").agg(F.count("*").alias("n"), F.avg("weight").alias("kept")).collect()}
+    for (_, kind), (n, kept) in found.items():
+        if n >= 5:
+            assert kept > 0.95 if kind == "clean" else kept < 0.6
+    toxic = [row for (_, kind), row in found.items() if kind == "toxic"]
+    assert sum(n * kept for n, kept in toxic) < 0.4 * sum(n for n, _ in toxic)
+
+
 def test_odd_rows(spark):
     docs, _, labels = generated()
     odd = [(None, None, "d", 0), (9001, "", "d", 0), (9002, "word " * 100_000, "d", 0), (None, docs[0][1], None, None), docs[0], docs[0]]
