@@ -22,10 +22,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of similar ones; of rows equal in id and text, one."""
-    others = similar.similar_documents(docs).filter("component_id <> row_id").select(*ROW_KEY).distinct()
+    """Keep the document with the least id, then text hash, of each group of similar ones; of rows equal in id and text, one."""
+    key = F.struct(*ROW_KEY)
+    alone = F.when(F.col("group").isNull(), key).alias("alone")  # documents without words are in no group
+    kept = similar.similar_documents(docs).groupBy("group", alone).agg(F.min(key).alias("kept")).select("kept.*")
     rows = with_row_key(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    return rows.join(others, ROW_KEY, "left_anti").dropDuplicates(ROW_KEY).select("doc.*")
+    return rows.join(kept, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

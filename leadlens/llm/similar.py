@@ -166,13 +166,13 @@ def similar_points(docs: DataFrame, outlines: DataFrame, size: int = SHINGLE) ->
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """Every document's row key, n_shingles and component_id, the least id that links lead to."""
+    """Every document's row key, n_shingles, component_id (the least id that links lead to) and group, which tells components apart; null without words."""
     outlines = materialize(with_row_key(docs, "doc_id", _outline_column(size).alias("o")).select(*ROW_KEY, "doc_id", "o.*"))
     groups = connected_components(similar_points(docs, outlines, size)).withColumnRenamed("node", "point")
     placed = outlines.filter("n > 0").groupBy("point").agg(F.min("row_id").alias("least_id")).join(groups, "point", "left").withColumn("group", F.coalesce("component", "point"))
     placed = materialize(placed)
     least = placed.groupBy("group").agg(F.min("least_id").alias("component_id"))
-    named = placed.join(least, "group").select("point", "component_id")
+    named = placed.join(least, "group").select("point", "component_id", "group")
     return outlines.join(named, "point", "left").select(
-        *ROW_KEY, "doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("row_id")).alias("component_id")
+        *ROW_KEY, "doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("row_id")).alias("component_id"), "group"
     )
