@@ -140,7 +140,7 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LAB
     sums = rows.select("text", F.coalesce("kind", F.lit(0)).alias("kind")).mapInArrow(_count, COUNTS)
     parts = rows.rdd.getNumPartitions()
     while parts > 1:
-        parts = -(-parts // 32)
+        parts = -(-parts // 16)
         sums = sums.repartition(parts).mapInArrow(_add_up, COUNTS)
     # Counts become ratios in a task: the driver receives a quarter of their bytes.
     found = sums.mapInArrow(_log_ratios, "ratios binary").toArrow()["ratios"]
