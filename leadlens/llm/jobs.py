@@ -6,7 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.llm import decontamination, mixing, pages, passages, quality, similar, substrings, tokens, vectors
+from leadlens.llm import (
+    alignment,
+    decontamination,
+    mixing,
+    pages,
+    passages,
+    pieces,
+    quality,
+    similar,
+    substrings,
+    tokens,
+    vectors,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +71,21 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the mix takes each document, so that sources meet their target weights."""
     return mixing.mix_sources(_table(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight main components of all embeddings, each with variance one."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Piece ids of every document and the text they decode to, as digests. tokenizer_dir defaults to TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return pieces.piece_report(_table(spark, tables_dir, "documents"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece tokenizer meet in every document. tokenizer_dir defaults to TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_tokenizers(_table(spark, tables_dir, "documents"), *files)
