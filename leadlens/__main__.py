@@ -27,13 +27,15 @@ from leadlens.plans import jobs, report_jobs
 from leadlens.streaming import jobs as stream_jobs
 
 MODULES = (jobs, report_jobs, stream_jobs)
-HELPERS = {"raw_leads", "clean_leads", "write_current_leads", "flat_report"}
+HELPERS = {"raw_leads", "clean_leads", "current_leads", "flat_report"}
 # Jobs whose own parameter names the folder they write to.
 OUTPUT_PARAMETER = {
     "daily_lead_report": "output_dir",
     "write_report": "output_dir",
     "report_backfill": "output_dir",
     "report_snapshot_archive": "archive_dir",
+    "lead_changes_merge": "output_dir",
+    "test_record_quarantine": "output_dir",
 }
 
 

@@ -34,9 +34,8 @@ KNOWN_DISPOSITIONS = (
     "duplicate", "won", "lost", "contactar_despues",
 )
 
-# Test and QA record rule. Phone prefixes are matched ignoring case
-# ("posthc" is already covered by "post" but is part of the rule as written).
-TEST_PHONE_PREFIXES = ("eval-", "audit", "test-", "post", "posthc")
+# Test and QA record rule. Phone prefixes are matched ignoring case.
+TEST_PHONE_PREFIXES = ("eval-", "audit", "test-", "post")
 TEST_NAME_SUBSTRING = "test"
 TEST_NAME_PREFIX = "web visitor"
 TEST_EMAIL_SUFFIX = "@test.com"

@@ -115,11 +115,6 @@ def test_record_quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def split_test_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean leads, quarantined rows) for writing the two apart."""
-    return exclude_test_records(raw), test_record_quarantine(raw)
-
-
 def test_record_audit(raw: DataFrame) -> DataFrame:
     """Rows caught per test (a row can count under several), plus totals.
 

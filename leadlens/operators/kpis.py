@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlens import config as C
@@ -124,8 +124,8 @@ def daily_kpis_by_source(leads: DataFrame) -> DataFrame:
 def monthly_kpis(leads: DataFrame) -> DataFrame:
     """Per local month: leads, hand-offs, calls, chats and the change in leads.
 
-    The month-over-month change joins the (small) monthly aggregate with
-    itself shifted by one month, so no window runs over raw rows.
+    The month before is the row before, if that row is the calendar month
+    before; this window runs over one row per month, not over leads.
     """
     everything = F.lit(True)
     months = (
@@ -133,10 +133,9 @@ def monthly_kpis(leads: DataFrame) -> DataFrame:
         .groupBy(X.local_month("day").alias("month"))
         .agg(*[v.alias(k) for k, v in measure_columns(everything, MONTH_MEASURES).items()])
     )
-    prev = months.select(
-        F.add_months("month", 1).alias("month"), F.col("leads").alias("prev_leads")
-    )
-    return months.join(prev, "month", "left").select(
+    before = Window.orderBy("month")
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    return months.withColumn("prev_leads", F.when(follows, F.lag("leads").over(before))).select(
         "month",
         F.date_format("month", "MM/yyyy").alias("label"),
         *MONTH_MEASURES,

@@ -111,15 +111,15 @@ def key_findings_from_leads(leads: DataFrame, as_of: dt.date, paid_source: str =
     the clean lead count; called and assigned are the seven-day flow totals,
     while active is all-time, as the report states them.
     """
+    paid = X.count_where(F.col("source_label") == F.lit(paid_source))
     in_flow = period_bounds(as_of)["trailing_7"].contains(F.col("day"))
     active = X.is_active()
     calls = X.zero_if_null("outbound_call_count")
     leads_n = F.count("*")
     share_denominator = F.when(leads_n == 0, F.lit(1)).otherwise(leads_n)
     return leads.agg(
-        F.coalesce(
-            X.rounded_pct(X.count_where(F.col("source_label") == F.lit(paid_source)), share_denominator), F.lit(0)
-        ).alias("paid_share"),
+        paid.alias("paid_leads"),
+        F.coalesce(X.rounded_pct(paid, share_denominator), F.lit(0)).alias("paid_share"),
         X.count_where(active).alias("active_all_time"),
         X.count_where(in_flow & active & (calls > 0)).alias("called_7d"),
         X.count_where(in_flow & active & (F.col("was_handed_off") == F.lit(True))).alias("assigned_7d"),
@@ -136,12 +136,17 @@ KEY_FINDINGS_COLUMNS = (
 )
 
 
-def key_findings(lead_findings: DataFrame, cpl: DataFrame, paid_source: str = C.PAID_SOURCE) -> DataFrame:
-    """The nine numbers behind the report's findings, in one row."""
-    paid = cpl.filter(F.col("source") == F.lit(paid_source)).select(F.col("cpl").alias("cost_per_lead"))
+def key_findings(lead_findings: DataFrame, spend: DataFrame, paid_source: str = C.PAID_SOURCE) -> DataFrame:
+    """The nine numbers behind the report's findings, in one row.
+
+    The paid source's leads are among the findings, so its cost per lead needs
+    only its resolved spend and no second look at the leads.
+    """
+    paid = spend.filter(F.col("source") == F.lit(paid_source)).select("spend")
     row = combine_rows(lead_findings, paid)
+    cost = X.money(F.try_divide(F.col("spend"), F.col("paid_leads")))
     return row.select(
         *[F.col(c).cast("bigint").alias(c) for c in KEY_FINDINGS_COLUMNS[:7]],
-        F.coalesce(F.col("cost_per_lead"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)").alias("cost_per_lead"),
+        F.coalesce(cost, F.lit(0)).cast("decimal(18,2)").alias("cost_per_lead"),
         F.col("won").cast("bigint"),
     )

@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 from leadlens import config as C
 from leadlens.functions import columns as X
 from leadlens.functions.session import materialize
-from leadlens.operators.details import detail_columns
+from leadlens.operators.details import detail_columns, new_leads_order, number_rows
 from leadlens.operators.flow import FLOW_COUNTS, flow_count_columns
 from leadlens.operators.funnel import hot_columns
 from leadlens.operators.kpis import DAY_MEASURES, measure_columns, reporting_days
 from leadlens.operators.spend import campaign_daily_spend
-from leadlens.plans.report import REPORT_KEYS, SANKEY_KEYS
+from leadlens.plans.report import REPORT_KEYS, SANKEY_KEYS, packed_list
 
 
 def spread(df: DataFrame, lo: Column, hi: Column, start: dt.date, end: dt.date, name: str = "as_of") -> DataFrame:
@@ -201,20 +201,16 @@ def _detail_struct() -> dict[str, Column]:
             "estatus": cols["status"], "prob": cols["probability"], "cerrador": cols["closer"]}
 
 
-def _new_leads_key() -> Column:
-    p, a = F.col("odoo_probability"), F.col("last_activity_at")
-    return F.struct(p.isNull(), -p, a.isNull(), -F.unix_micros(a), F.col("lead_id"))
-
-
 def _handoff_key() -> Column:
     a = F.col("last_activity_at")
     return F.struct(a.isNull(), -F.unix_micros(a), F.col("lead_id"))
 
 
 def new_lead_sections(leads: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Each day's full new-leads list (one day's intake per document)."""
-    today = leads.filter(F.col("day").between(F.lit(start), F.lit(end))).withColumn("as_of", F.col("day"))
-    return _sorted_per_day(today, _new_leads_key(), _detail_struct(), "detalle_nuevos")
+    """Each day's full new-leads list. All days are ranked in one distributed sort, so no day is one task's work."""
+    days = leads.filter(F.col("day").between(F.lit(start), F.lit(end))).withColumn("as_of", F.col("day"))
+    ranked = number_rows(days, [F.col("as_of"), *new_leads_order()])
+    return packed_list(ranked, _detail_struct(), "detalle_nuevos", "as_of")
 
 
 def _top(df: DataFrame, group: str, k: int) -> DataFrame:

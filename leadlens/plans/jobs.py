@@ -32,7 +32,7 @@ from leadlens.operators import (
 )
 from leadlens.sources import reports, tables
 from leadlens.sources import spend as spend_source
-from leadlens.sources.runs import new_run
+from leadlens.sources.runs import results_path, store
 
 DateLike = dt.date | str | None
 
@@ -63,9 +63,10 @@ def exclude_test_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.exclude_test_records(raw_leads(spark, tables_dir))
 
 
-def test_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lead rows the test-record rule drops, flagged by the test that caught each."""
-    return cleaning.test_record_quarantine(raw_leads(spark, tables_dir))
+def test_record_quarantine(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set apart the lead rows the test-record rule drops, flagged by the test that caught each."""
+    path = output_dir or results_path(spark, "test_record_quarantine")
+    return store(cleaning.test_record_quarantine(raw_leads(spark, tables_dir)), path)
 
 
 def test_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,8 +301,7 @@ def key_findings(spark: SparkSession, tables_dir: str, as_of: DateLike = None, p
     T = _T(as_of)
     leads = clean_leads(spark, tables_dir, tz)
     lead_part = metrics.key_findings_from_leads(leads, T, paid_source, tz)
-    cpl = cost_per_lead(spark, tables_dir, T, tz)
-    return metrics.key_findings(lead_part, cpl, paid_source)
+    return metrics.key_findings(lead_part, resolve_spend(spark, tables_dir, T, tz), paid_source)
 
 
 # Spend ---------------------------------------------------------------------------------
@@ -342,11 +342,20 @@ def monthly_cost_per_lead(spark: SparkSession, tables_dir: str, tz: str = C.REPO
 
 # Change feed -----------------------------------------------------------------------------
 
-def lead_changes_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lead table with the CRM change feed applied (current state)."""
+def current_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lead table with the CRM change feed applied."""
     return changes.lead_changes_merge(raw_leads(spark, tables_dir), tables.read_table(spark, tables_dir, "lead_changes"))
 
 
+def lead_changes_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the current lead table: the leads with the CRM change feed applied.
+
+    Every run writes the whole table anew, from the same leads and changes, so
+    a replay after a stop has no double effects.
+    """
+    return store(current_leads(spark, tables_dir), output_dir or results_path(spark, "lead_changes_merge"))
+
+
 def lead_changes_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Health of the change feed: repeats, orphans, deletes and late arrivals."""
     return changes.lead_changes_audit(raw_leads(spark, tables_dir), tables.read_table(spark, tables_dir, "lead_changes"))
@@ -354,7 +363,7 @@ def lead_changes_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_funnel_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funnel and hot-lead counts over the current lead state."""
-    current = cleaning.exclude_test_records(lead_changes_merge(spark, tables_dir))
+    current = cleaning.exclude_test_records(current_leads(spark, tables_dir))
     return funnel.funnel_and_hot(current)
 
 
@@ -363,11 +372,6 @@ def time_to_handoff(spark: SparkSession, tables_dir: str, tz: str = C.REPORT_ZON
     return velocity.time_to_handoff(clean_leads(spark, tables_dir, tz), tables.read_table(spark, tables_dir, "lead_changes"))
 
 
-def write_current_leads(spark: SparkSession, tables_dir: str, output_path: str) -> None:
-    """Write the current lead table as a new run below output_path; newest_run names the one to read."""
-    lead_changes_merge(spark, tables_dir).write.parquet(new_run(output_path))
-
-
 # Identity and reach -------------------------------------------------------------------------
 
 def lead_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,9 +400,11 @@ def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, "report_snapshots")
 
 
-def read_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archived report documents as a table of headline numbers."""
-    return reports.read_report(_snapshots(spark, tables_dir))
+def read_report(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Archived report documents as a table of headline numbers; unparsable ones are written apart."""
+    snapshots = _snapshots(spark, tables_dir)
+    store(reports.unparsable_documents(snapshots), quarantine_dir or results_path(spark, "read_report_quarantine"))
+    return reports.read_report(snapshots)
 
 
 def report_snapshot_archive(spark: SparkSession, tables_dir: str, tz: str = C.REPORT_ZONE) -> DataFrame:

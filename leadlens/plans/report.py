@@ -6,8 +6,8 @@ bucket per source (see report_cube). Headline KPIs, funnel, hot leads,
 source table, trend, flow graph and the paid source's lead count are sums
 over that small cube, and Spark reuses its shuffle across the sections. A
 second pass takes the hand-off top-k, and the day's new leads are read
-through pushed-down instant bounds. Sections are one-row frames merged
-without joins; every list is sorted inside its array by an explicit key.
+through pushed-down instant bounds, ranked and packed in parallel, and only
+joined in the document. Sections are one-row frames merged without joins.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from leadlens import config as C
 from leadlens.functions import columns as X
 from leadlens.functions.session import materialize
 from leadlens.operators.attribution import with_position
-from leadlens.operators.calendar import period_bounds, restrict_to_days
-from leadlens.operators.details import detail_columns, recent_handoffs
+from leadlens.operators.calendar import period_bounds
+from leadlens.operators.details import new_leads_ranked, recent_handoffs
 from leadlens.operators.flow import FLOW_COUNTS, flow_count_columns
 from leadlens.operators.funnel import hot_columns
 from leadlens.operators.kpis import DAY_MEASURES, measure_columns
@@ -76,6 +76,24 @@ def sorted_list(df: DataFrame, key: str, fields: dict[str, Column], name: str) -
     return df.agg(F.transform(items, lambda s: s["r"]).alias(name))
 
 
+#: Rows of a ranked list that one task puts in order.
+LIST_PART = 10_000
+
+
+def packed_list(ranked: DataFrame, fields: dict[str, Column], name: str, *keys: str) -> DataFrame:
+    """The rows of a ranked list as one array per key (or one in all), ordered by `position`.
+
+    The rows were ranked in parallel; stretches of LIST_PART positions are now
+    packed in parallel too, so the task that builds the array only joins
+    packed stretches.
+    """
+    item = F.struct("position", F.struct(*[v.alias(n) for n, v in fields.items()]).alias("row"))
+    part = F.floor(F.col("position") / LIST_PART).alias("part")
+    parts = ranked.groupBy(*keys, part).agg(F.transform(F.sort_array(F.collect_list(item)), lambda s: s["row"]).alias("rows"))
+    joined = F.sort_array(F.collect_list(F.struct("part", "rows")))
+    return parts.groupBy(*keys).agg(F.flatten(F.transform(joined, lambda s: s["rows"])).alias(name))
+
+
 def _detail_fields() -> dict[str, Column]:
     return {
         "ref": F.col("ref"), "fecha": F.col("date_label"), "fuente": F.col("source"),
@@ -90,10 +108,12 @@ def report_document(
     fallback: DataFrame,
     cfg: C.ReportConfig = C.ReportConfig(),
     generated_at: dt.datetime | None = None,
+    new_leads: DataFrame | None = None,
 ) -> DataFrame:
     """The 18-key report document for cfg.as_of, as one row.
 
     `leads` are prepared clean leads (with `day` and `source_label`).
+    `new_leads` is the day's ranked list where it has already been stored.
     `generated_at` is the run's instant (default: now); it only fills the
     generated-at label.
     """
@@ -167,16 +187,7 @@ def report_document(
         {"fuente": F.col("source"), **{v: F.col(k) for k, v in SANKEY_KEYS.items()}},
         "sankey",
     )
-    # The whole day's list goes into this one document, sorted inside the
-    # array by the ranking key, so no global numbering pass is needed.
-    today = restrict_to_days(leads, as_of, as_of, tz).select(
-        "lead_id", "odoo_probability", "last_activity_at", *[v.alias(k) for k, v in detail_columns().items()]
-    )
-    new_key = F.struct(
-        F.col("odoo_probability").isNull(), -F.col("odoo_probability"),
-        F.col("last_activity_at").isNull(), -F.unix_micros("last_activity_at"), F.col("lead_id"),
-    )
-    nuevos = sorted_list(today.withColumn("rank_key", new_key), "rank_key", _detail_fields(), "detalle_nuevos")
+    nuevos = packed_list(new_leads or new_leads_ranked(leads, as_of, tz), _detail_fields(), "detalle_nuevos")
     ventas = sorted_list(recent_handoffs(leads, cfg.handoff_list_size), "position", _detail_fields(), "detalle_ventas")
 
     spend = resolve_spend(payloads, fallback, as_of, tz)

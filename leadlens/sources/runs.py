@@ -8,10 +8,13 @@ readable. Older runs are kept; removing them is up to the owner of the folder.
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from leadlens.functions.session import checkpoint_root
 
 PREFIX = "run-"
 
@@ -30,3 +33,15 @@ def newest_run(spark: SparkSession, path: str) -> str:
         if files.exists(spark._jvm.org.apache.hadoop.fs.Path(root, f"{name}/_SUCCESS")):
             return f"{path.rstrip('/')}/{name}"
     raise FileNotFoundError(f"no complete run under {path}")
+
+
+def results_path(spark: SparkSession, job: str) -> str:
+    """Where a job keeps its runs when it is given no folder: below the session's shared folder, by the job's name."""
+    return os.path.join(checkpoint_root(spark), "leadlens", "results", job)
+
+
+def store(result: DataFrame, path: str) -> DataFrame:
+    """Write a result as a new run below `path` and continue from that copy."""
+    run = new_run(path)
+    result.write.parquet(run)
+    return result.sparkSession.read.schema(result.schema).parquet(run)

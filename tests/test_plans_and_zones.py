@@ -16,7 +16,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", [
     "day_kpis", "headline_kpis", "source_breakdown", "flow_counts", "new_leads_ranked", "recent_handoffs",
-    "funnel_by_source", "cost_per_lead", "lead_changes_merge", "snapshot_history_kpis", "spend_payload_audit",
+    "funnel_by_source", "cost_per_lead", "current_leads", "snapshot_history_kpis", "spend_payload_audit",
 ])
 def test_no_python_in_plans(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
@@ -43,6 +43,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
         assert unused not in read_schema
 
 
+@pytest.mark.parametrize("name", ["key_findings", "monthly_kpis", "rolling_7d_trend"])
+def test_leads_are_read_once(spark, sf001, name):
+    scans = [line for line in _formatted(getattr(jobs, name)(spark, sf001)).splitlines() if line.startswith("Location") and "lead_report" in line]
+    assert len(scans) == 1
+
+
 def test_hand_off_list_is_a_top_k(spark, sf001):
     df = jobs.recent_handoffs(spark, sf001)
     df.collect()

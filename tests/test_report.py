@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from leadlens import config as C
 from leadlens.plans import backfill, jobs, report, report_jobs
 from leadlens.sources import reports, tables
+from leadlens.sources.runs import newest_run
 
 AS_OF = dt.date(2026, 5, 20)
 
@@ -60,6 +61,19 @@ def test_published_report_round_trip(spark, sf001, document):
     assert published["meta"]["cpl"] == float(document["meta"]["cpl"])
 
 
+def test_ranked_new_leads_are_the_documents_list(spark, sf01, monkeypatch):
+    monkeypatch.setattr(report, "LIST_PART", 3)  # the list is packed in many stretches
+    out = os.path.join(tempfile.mkdtemp(prefix="leadlens-report-"), "published")
+    document = report_jobs.daily_lead_report(spark, sf01, output_dir=out).first()
+    ranked = spark.read.parquet(newest_run(spark, out + "_new_leads")).orderBy("position").collect()
+    assert [r.position for r in ranked] == list(range(1, len(ranked) + 1)) and len(ranked) > 9
+    expected = [(r.ref, r.date_label, r.source, r.stage, r.status, r.probability, r.closer) for r in ranked]
+    assert [tuple(r) for r in document.detalle_nuevos] == expected
+    assert ranked == jobs.new_leads_ranked(spark, sf01).orderBy("position").collect()
+    archived = report_jobs.report_backfill(spark, sf01, start="2026-05-18", end="2026-05-21").filter("as_of = '2026-05-20'").first()
+    assert [tuple(r) for r in archived.detalle_nuevos] == expected
+
+
 def test_rerun_replaces_the_published_report(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="leadlens-report-"), "published")
     report_jobs.write_report(spark, sf001, output_dir=out)
