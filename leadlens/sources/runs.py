@@ -3,7 +3,8 @@
 Every run writes to a folder of its own below the result's path, and readers
 take the newest complete one. A run that fails or is stopped midway leaves an
 incomplete folder, which readers pass over, so the last good result stays
-readable. Older runs are kept; removing them is up to the owner of the folder.
+readable. Older runs are kept; removing them is up to the owner of the folder. Only
+a stream removes runs, those it has written itself since it started.
 """
 
 from __future__ import annotations
@@ -45,3 +46,9 @@ def store(result: DataFrame, path: str) -> DataFrame:
     run = new_run(path)
     result.write.parquet(run)
     return result.sparkSession.read.schema(result.schema).parquet(run)
+
+
+def remove_run(spark: SparkSession, run: str) -> None:
+    """Remove a run's folder; only for the process that wrote it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(run)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadlens import config as C
 from leadlens.functions.session import run_folder
 from leadlens.operators.changes import merge_winners
-from leadlens.sources.runs import new_run, newest_run
+from leadlens.sources.runs import results_path, store
 from leadlens.sources.tables import read_leads
 from leadlens.streaming import streams
 
@@ -43,7 +43,7 @@ def streaming_daily_counts(spark: SparkSession, tables_dir: str, output: str | N
     leads = streams.read_table_stream(spark, tables_dir, "lead_report", file_pattern, max_files_per_trigger)
     _finish(streams.start_complete(streams.daily_counts(leads, tz), output, checkpoint))
     empty = streams.daily_counts(streams.no_rows(spark, "lead_report"), tz)
-    return streams.read_output(spark, output, empty).select("day", "source", "leads", "handed_off")
+    return streams.read_result(spark, output, empty)
 
 
 def spend_latest_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -54,7 +54,7 @@ def spend_latest_stream(spark: SparkSession, tables_dir: str, output: str | None
     payloads = streams.read_table_stream(spark, tables_dir, "spend_payloads", file_pattern, max_files_per_trigger)
     _finish(streams.start_complete(streams.latest_spend(payloads), output, checkpoint))
     empty = streams.latest_spend(streams.no_rows(spark, "spend_payloads"))
-    return streams.read_output(spark, output, empty).select("campaign_id", "source", "fetch_id", "fetched_at", "spend")
+    return streams.read_result(spark, output, empty)
 
 
 def lead_changes_stream_upsert(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -66,9 +66,9 @@ def lead_changes_stream_upsert(spark: SparkSession, tables_dir: str, output: str
 
     The stream maintains each lead's winning change; the current table is
     the lead table (from `leads_dir`, default `tables_dir`) with those
-    winners applied, exactly as the batch merge does. With `current_dir`
-    the current table is also written there, as a new run that readers find
-    by newest_run.
+    winners applied, exactly as the batch merge does. It is written as a new
+    run below `current_dir` (default: the folder of this job's results), which
+    readers find by newest_run.
     `compacted` names a copy made by streams.compact_winners, so only the
     batches written since it are read.
     """
@@ -77,7 +77,4 @@ def lead_changes_stream_upsert(spark: SparkSession, tables_dir: str, output: str
     _finish(streams.start_change_upsert(changes, output, checkpoint))
     winners = streams.read_winners(spark, output, compacted)
     current = merge_winners(read_leads(spark, leads_dir or tables_dir), winners)
-    if current_dir:
-        current.write.parquet(new_run(current_dir))
-        return spark.read.parquet(newest_run(spark, current_dir))
-    return current
+    return store(current, current_dir or results_path(spark, "lead_changes_stream_upsert"))

@@ -25,8 +25,9 @@ from leadlens import config as C
 from leadlens.functions import columns as X
 from leadlens.operators.changes import WINNER_FIELDS
 from leadlens.operators.cleaning import exclude_test_records
+from leadlens.sources.runs import new_run, newest_run, remove_run
 from leadlens.sources.spend import payload_columns
-from leadlens.sources.tables import TABLE_COLUMNS, struct_schema
+from leadlens.sources.tables import TABLE_COLUMNS, conform, struct_schema
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, file_pattern: str | None = None,
@@ -34,12 +35,17 @@ def read_table_stream(spark: SparkSession, folder: str, table: str, file_pattern
     """Stream the Parquet files of one table from a folder, in arrival order.
 
     `file_pattern` selects the table's files, or folders of part files, when
-    the folder holds other tables too (default: `<table>*.parquet`).
+    the folder holds other tables too (default: `<table>*.parquet`). Files that
+    are there already are checked against the declared schema, as batch reads are.
     """
+    files = f"{folder}/{file_pattern or f'{table}*.parquet'}"
+    stored = read_output(spark, files, None)
+    if stored is not None:
+        conform(stored, TABLE_COLUMNS[table], table)
     reader = spark.readStream.schema(struct_schema(TABLE_COLUMNS[table]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{folder}/{file_pattern or f'{table}*.parquet'}")
+    return reader.parquet(files)
 
 
 def daily_counts(leads: DataFrame, tz: str = C.REPORT_ZONE) -> DataFrame:
@@ -71,9 +77,19 @@ def change_winners(changes: DataFrame) -> DataFrame:
     return changes.groupBy("lead_id").agg(F.max(F.struct(*WINNER_FIELDS)).alias("w"))
 
 
-def _overwrite(path: str):
+#: Results of its own that a running stream leaves in place, for readers that have opened one.
+KEPT_RESULTS = 3
+
+
+def _as_runs(path: str):
+    """Write every batch's result as a run below `path`; the stream's own older runs are removed after newer ones."""
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        written.append(new_run(path))
+        batch.write.parquet(written[-1])
+        while len(written) > KEPT_RESULTS:
+            remove_run(batch.sparkSession, written.pop(0))
     return write
 
 
@@ -86,10 +102,10 @@ def _per_batch(path: str):
 
 def start_complete(result: DataFrame, output: str, checkpoint: str, available_now: bool = True,
                    name: str | None = None) -> StreamingQuery:
-    """Maintain the whole (bounded) result at `output`, replaced every batch."""
+    """Maintain the whole (bounded) result below `output`: every batch writes a run, and newest_run names the one to read."""
     writer = (
         result.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite(output))
+        .foreachBatch(_as_runs(output))
         .option("checkpointLocation", checkpoint)
     )
     if name:
@@ -109,11 +125,21 @@ def start_change_upsert(changes: DataFrame, winners_path: str, checkpoint: str,
     return writer.start()
 
 
-def read_output(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    """A stream's written output, or `empty` (same columns) when no batch has run yet."""
+def read_output(spark: SparkSession, path: str, empty: DataFrame | None) -> DataFrame | None:
+    """A stream's files, or `empty` (same columns) when there are none yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return empty
+
+
+def read_result(spark: SparkSession, output: str, empty: DataFrame) -> DataFrame:
+    """The result that start_complete maintains, or `empty` (same columns) when no batch has run yet."""
+    try:
+        return spark.read.schema(empty.schema).parquet(newest_run(spark, output))
+    except FileNotFoundError:
         return empty
 
 

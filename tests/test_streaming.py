@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadlens.plans import jobs
+from leadlens.sources.tables import SchemaMismatch
 from leadlens.streaming import jobs as stream_jobs
 from leadlens.streaming import streams
 
@@ -57,6 +58,23 @@ def test_daily_counts_restart(spark, sf001, scratch):
     assert _rows(final) == _rows(batch)
 
 
+def test_stopped_batch_leaves_the_last_counts(spark, sf001, scratch):
+    landing, out, ck = (os.path.join(scratch, name) for name in ("in", "out", "ck"))
+    os.makedirs(landing)
+    paths = _split(os.path.join(sf001, "lead_report.parquet"), landing, "lead_report", 6)
+    _land(paths)
+    expected = _rows(stream_jobs.streaming_daily_counts(spark, landing, output=out, checkpoint=ck, max_files_per_trigger=1))
+    assert len(os.listdir(out)) == streams.KEPT_RESULTS
+    os.makedirs(os.path.join(out, "run-99999999999999999999-midway"))  # as a write that was stopped leaves it
+    assert _rows(streams.read_result(spark, out, stream_jobs.streaming_daily_counts(spark, sf001).limit(0))) == expected
+
+
+def test_files_without_a_declared_column_are_refused(spark, sf001, scratch):
+    pq.write_table(pq.read_table(os.path.join(sf001, "lead_report.parquet")).drop(["source"]), os.path.join(scratch, "lead_report.parquet"))
+    with pytest.raises(SchemaMismatch, match="source"):
+        stream_jobs.streaming_daily_counts(spark, scratch)
+
+
 def test_change_upsert_restart_in_arrival_order(spark, sf001, scratch):
     landing = os.path.join(scratch, "in")
     os.makedirs(landing)
