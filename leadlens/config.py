@@ -14,6 +14,9 @@ REPORT_ZONE = "America/Cancun"
 # Zone name as printed in the report's generated-at label.
 REPORT_ZONE_LABEL = "Cancún"
 
+# The hour, in UTC, at which the daily report is made.
+REPORT_HOUR = 15
+
 # The reporting day the batch jobs use when no other day is given. Schedulers
 # pass the day they run for; this default keeps reruns reproducible.
 DEFAULT_AS_OF = dt.date(2026, 5, 20)

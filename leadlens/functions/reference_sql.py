@@ -20,7 +20,7 @@ from leadlens import config as C
 
 _ROOT = Path(__file__).resolve().parent.parent
 # Shared pieces that are not queries of their own.
-FRAGMENTS = ("clean_leads", "test_record_rules", "payload_checks", "latest_report_documents")
+FRAGMENTS = ("clean_leads", "test_record_rules", "payload_checks", "latest_report_documents", "headline_measures")
 
 
 def _find(name: str) -> Path:

@@ -200,3 +200,34 @@ def headline_kpis_backfill(leads: DataFrame, start: dt.date, end: dt.date) -> Da
         total(prev_month, "leads").alias("prev_month_leads"),
         total(prev_month & (d <= F.add_months(t, -1)), "leads").alias("prev_month_same_span_leads"),
     )
+
+
+def headline_totals(daily: DataFrame, *sums: str) -> DataFrame:
+    """The 21 headline measures of every reporting day, from daily totals.
+
+    `daily` has a row for each reporting day (as_of) and each local day that can
+    count for it, with the DAY_MEASURES of that day; `sums` names further columns
+    to add up. A reporting day without any day gives zeros.
+    """
+    d, t = F.col("day"), F.col("as_of")
+    this_month = X.local_month("day") == X.local_month("as_of")
+    prev_month = X.local_month("day") == F.add_months(X.local_month("as_of"), -1)
+    periods = {
+        "today_": (d == t, DAY_MEASURES), "yesterday_": (d == F.date_sub(t, 1), DAY_MEASURES),
+        "mtd_": (this_month & (d <= t), MONTH_MEASURES), "prev_month_": (prev_month, MONTH_MEASURES),
+        "prev_month_same_span_": (prev_month & (d <= F.add_months(t, -1)), ("leads",)),
+    }
+    totals = [X.sum_where(cond, F.col(m)).alias(f"{name}{m}") for name, (cond, measures) in periods.items() for m in measures]
+    return daily.groupBy("as_of").agg(*totals, *[X.sum_where(F.lit(True), F.col(c)).alias(c) for c in sums])
+
+
+def headline_kpis_on(leads: DataFrame, days: DataFrame) -> DataFrame:
+    """The 21 headline measures for each reporting day in `days` (column as_of), over one table of prepared leads.
+
+    Leads are reduced to one row per day first; each reporting day then meets the
+    days of its own and of the previous month.
+    """
+    daily = leads.filter(F.col("day").isNotNull()).groupBy("day").agg(*[v.alias(k) for k, v in measure_columns(F.lit(True)).items()])
+    this_month = X.local_month("as_of")
+    keyed = days.select("as_of", F.explode(F.array(this_month, F.add_months(this_month, -1))).alias("month"))
+    return headline_totals(keyed.join(daily.withColumn("month", X.local_month("day")), "month", "left"))

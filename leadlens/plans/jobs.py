@@ -20,9 +20,12 @@ from leadlens.operators import (
     changes,
     classify,
     cleaning,
+    customers,
+    dealing,
     details,
     flow,
     funnel,
+    history,
     identity,
     kpis,
     metrics,
@@ -30,7 +33,7 @@ from leadlens.operators import (
     trend,
     velocity,
 )
-from leadlens.sources import reports, tables
+from leadlens.sources import privacy, reports, tables
 from leadlens.sources import spend as spend_source
 from leadlens.sources.runs import results_path, store
 
@@ -367,6 +370,46 @@ def current_funnel_after_changes(spark: SparkSession, tables_dir: str) -> DataFr
     return funnel.funnel_and_hot(current)
 
 
+def lead_state_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every state that each lead has had, with the time it held.
+
+    The whole history follows from the leads and the feed, so replaying the feed
+    writes the same rows again.
+    """
+    found = history.lead_state_history(raw_leads(spark, tables_dir), tables.read_table(spark, tables_dir, "lead_changes"))
+    return store(found, output_dir or results_path(spark, "lead_state_history"))
+
+
+def _clean_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.lead_periods(exclude_test_records(spark, tables_dir), tables.read_table(spark, tables_dir, "lead_changes"))
+
+
+def stage_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves of clean leads between CRM stages, and how long they stayed before."""
+    return history.stage_moves(_clean_periods(spark, tables_dir).filter("not unknown"))
+
+
+def funnel_history_daily(
+    spark: SparkSession, tables_dir: str,
+    start: DateLike = "2025-06-01", end: DateLike = "2026-05-31", tz: str = C.REPORT_ZONE,
+) -> DataFrame:
+    """The funnel of clean leads as it stood at the end of every day in [start, end]."""
+    return history.funnel_history_daily(_clean_periods(spark, tables_dir), C.as_date(start), C.as_date(end), tz)
+
+
+def headline_kpis_as_of(
+    spark: SparkSession, tables_dir: str,
+    start: DateLike = "2025-06-01", end: DateLike = "2026-05-31", tz: str = C.REPORT_ZONE,
+) -> DataFrame:
+    """The headline measures of every day in [start, end] as they stood when that day's report was made."""
+    return history.headline_kpis_as_of(_clean_periods(spark, tables_dir), C.as_date(start), C.as_date(end), tz=tz)
+
+
+def deal_unassigned_handoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A closer for every open hand-off that has none, with even loads."""
+    return dealing.deal_unassigned_handoffs(exclude_test_records(spark, tables_dir))
+
+
 def time_to_handoff(spark: SparkSession, tables_dir: str, tz: str = C.REPORT_ZONE) -> DataFrame:
     """Hand-off waits per month and source, from the change feed."""
     return velocity.time_to_handoff(clean_leads(spark, tables_dir, tz), tables.read_table(spark, tables_dir, "lead_changes"))
@@ -379,6 +422,20 @@ def lead_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.lead_identity_clusters(exclude_test_records(spark, tables_dir))
 
 
+def _leads_by_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.leads_by_person(clean_leads(spark, tables_dir), lead_identity_clusters(spark, tables_dir))
+
+
+def first_touch_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons and sales by the source that first brought the person."""
+    return customers.first_touch_sales(_leads_by_person(spark, tables_dir))
+
+
+def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per customer, merged from all their leads."""
+    return customers.customer_master(_leads_by_person(spark, tables_dir))
+
+
 def repeat_contact_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contact keys shared by several clean leads."""
     return identity.repeat_contact_leads(clean_leads(spark, tables_dir))
@@ -426,3 +483,13 @@ def snapshot_period_deltas(spark: SparkSession, tables_dir: str, tz: str = C.REP
     """The page's period comparisons recomputed from every archived report day."""
     return reports.snapshot_period_deltas(_snapshots(spark, tables_dir), tz)
 
+
+def report_restatements(spark: SparkSession, tables_dir: str, tz: str = C.REPORT_ZONE) -> DataFrame:
+    """How far the headline numbers of every archived report day have moved since it was published."""
+    current = classify.prepare_leads(cleaning.exclude_test_records(current_leads(spark, tables_dir)), tz)
+    return reports.report_restatements(_snapshots(spark, tables_dir), current, tz)
+
+
+def published_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers' names, phones and emails found in each archived report; there should be none."""
+    return privacy.published_personal_data(_snapshots(spark, tables_dir), raw_leads(spark, tables_dir))

@@ -78,3 +78,15 @@ def lead_changes_stream_upsert(spark: SparkSession, tables_dir: str, output: str
     winners = streams.read_winners(spark, output, compacted)
     current = merge_winners(read_leads(spark, leads_dir or tables_dir), winners)
     return store(current, current_dir or results_path(spark, "lead_changes_stream_upsert"))
+
+
+def handoff_alerts_stream(spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """An alert for every clean lead handed to a closer within 24 hours of first contact, as leads and changes arrive."""
+    output, checkpoint = _folders(spark, "handoff_alerts_stream", output, checkpoint)
+    leads, changes = (
+        streams.read_table_stream(spark, tables_dir, table, max_files_per_trigger=max_files_per_trigger) for table in ("lead_report", "lead_changes")
+    )
+    _finish(streams.start_batches(streams.quick_handoffs(leads, changes), "append", output, checkpoint))
+    none = streams.quick_handoffs(streams.no_rows(spark, "lead_report"), streams.no_rows(spark, "lead_changes"))
+    return streams.first_alerts(streams.read_output(spark, output, none))

@@ -14,6 +14,7 @@ large state off the JVM heap on a cluster.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
@@ -25,6 +26,7 @@ from leadlens import config as C
 from leadlens.functions import columns as X
 from leadlens.operators.changes import WINNER_FIELDS
 from leadlens.operators.cleaning import exclude_test_records
+from leadlens.operators.details import detail_columns
 from leadlens.sources.runs import new_run, newest_run, remove_run
 from leadlens.sources.spend import payload_columns
 from leadlens.sources.tables import TABLE_COLUMNS, conform, struct_schema
@@ -77,6 +79,34 @@ def change_winners(changes: DataFrame) -> DataFrame:
     return changes.groupBy("lead_id").agg(F.max(F.struct(*WINNER_FIELDS)).alias("w"))
 
 
+def quick_handoffs(leads: DataFrame, changes: DataFrame, within: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Every change that hands a clean lead to a closer within a time after first contact, both ends included.
+
+    Joins two streams. Either side can come first and as late as it likes, so both
+    are kept as state, reduced to the rows and columns that can still matter.
+    """
+    clean = exclude_test_records(leads).filter(F.col("first_contact_at").isNotNull())
+    contacts = clean.select("lead_id", detail_columns()["ref"].alias("ref"), X.source_label().alias("source"), "first_contact_at")
+    handed_off = changes.filter((F.col("op") == "upsert") & F.col("was_handed_off")).select(
+        F.col("lead_id").alias("changed_lead"), "change_id", F.col("changed_at").alias("handed_off_at"), X.closer_label().alias("closer")
+    )
+    until = F.col("first_contact_at") + F.make_dt_interval(secs=F.lit(int(within.total_seconds())))
+    in_time = (F.col("handed_off_at") >= F.col("first_contact_at")) & (F.col("handed_off_at") <= until)
+    return contacts.join(handed_off, (F.col("lead_id") == F.col("changed_lead")) & in_time).drop("changed_lead")
+
+
+def first_alerts(found: DataFrame) -> DataFrame:
+    """One alert per lead: its earliest quick hand-off, of several at one instant the one with the greatest change id.
+
+    A minimum, so hand-offs that were delivered or written twice add nothing.
+    """
+    alert = F.struct("handed_off_at", (-F.col("change_id")).alias("order"), *[c for c in ALERT_COLUMNS if c not in ("lead_id", "handed_off_at")])
+    return found.groupBy("lead_id").agg(F.min(alert).alias("a")).select("lead_id", "a.*").select(*ALERT_COLUMNS)
+
+
+ALERT_COLUMNS = ("lead_id", "ref", "source", "first_contact_at", "change_id", "handed_off_at", "closer")
+
+
 #: Results of its own that a running stream leaves in place, for readers that have opened one.
 KEPT_RESULTS = 3
 
@@ -116,11 +146,12 @@ def start_complete(result: DataFrame, output: str, checkpoint: str, available_no
 
 def start_change_upsert(changes: DataFrame, winners_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep per-lead winning changes; each batch writes the leads it updated."""
-    writer = (
-        change_winners(changes).writeStream.outputMode("update")
-        .foreachBatch(_per_batch(winners_path))
-        .option("checkpointLocation", checkpoint)
-    )
+    return start_batches(change_winners(changes), "update", winners_path, checkpoint, available_now)
+
+
+def start_batches(rows: DataFrame, mode: str, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write what each batch adds or updates to a folder of the batch's own below `path`."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(_per_batch(path)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

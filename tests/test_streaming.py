@@ -89,6 +89,20 @@ def test_change_upsert_restart_in_arrival_order(spark, sf001, scratch):
     assert _rows(final) == _rows(jobs.lead_changes_merge(spark, sf001))
 
 
+@pytest.mark.parametrize("leads_first", [True, False])
+def test_alerts_restart_with_either_table_first(spark, sf01, scratch, leads_first):
+    landing, out, ck = (os.path.join(scratch, name) for name in ("in", "out", "ck"))
+    os.makedirs(landing)
+    leads = _split(os.path.join(sf01, "lead_report.parquet"), landing, "lead_report", 2)
+    changes = _split(os.path.join(sf01, "lead_changes.parquet"), landing, "lead_changes", 3)
+    _land(leads[:1] if leads_first else changes)
+    stream_jobs.handoff_alerts_stream(spark, landing, output=out, checkpoint=ck)
+    _land([*leads, *changes][1:] if leads_first else leads)
+    _land([(os.path.join(landing, "lead_changes-again.parquet"), changes[0][1])])  # delivered twice
+    final = stream_jobs.handoff_alerts_stream(spark, landing, output=out, checkpoint=ck, max_files_per_trigger=2)
+    assert _rows(final) == _rows(stream_jobs.handoff_alerts_stream(spark, sf01)) and final.count() > 0
+
+
 def test_spend_latest_restart(spark, sf001, scratch):
     landing = os.path.join(scratch, "in")
     os.makedirs(landing)
