@@ -140,16 +140,21 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> D
     found = materialize(found.select(*ROW_KEY, "s.*").join(shared, "anchor").filter("mixed or row_id > first_id").drop("anchor", "last_id"))
 
     mixed = found.filter("mixed").drop("first_id", "mixed")
-    firsts = mixed.groupBy("content").agg(F.min("row_id").alias("first_id"))
-    settled = materialize(mixed.join(firsts, "content").select(*ROW_KEY, "start", "end", (F.col("row_id") > F.col("first_id")).alias("later")))
-    open_spans = settled.filter("not later").groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # First copies are found by content and document, and struck off the list of all copies document by document, so a
+    # content that very many documents share is never one task's work.
+    firsts = mixed.groupBy("content").agg(F.min("row_id").alias("row_id"))
+    first_copies = materialize(mixed.join(firsts, ["content", "row_id"], "left_semi").select(*ROW_KEY, "start", "end"))
+    copies = mixed.select(*ROW_KEY, "start", "end", F.lit(True).alias("later")).unionByName(first_copies.withColumn("later", F.lit(False)))
+    later_copies = copies.groupBy(*ROW_KEY, "start", "end").agg(F.min("later").alias("later")).filter("later").drop("later")
+    open_spans = first_copies.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     runs = materialize(
         texts_of(docs, open_spans).select(*ROW_KEY, F.explode(_runs_column(window)).alias("run")).select(*ROW_KEY, "run.*")
     )
     known = runs.groupBy("code").agg(F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id")).filter("first_id < last_id")
+    known = materialize(known)  # a join of stored rows can split a code that very many runs share
     return (
         found.filter("not mixed").select(*ROW_KEY, "start", "end")
-        .unionByName(settled.filter("later").drop("later"))
+        .unionByName(later_copies)
         .unionByName(runs.join(known, "code").filter("row_id > first_id").select(*ROW_KEY, "start", (F.col("start") + window).alias("end")))
     )
 
