@@ -11,8 +11,9 @@ headings above it, or the article or main element with most of that text. Its
 whole text is returned, with the page's title if that stands elsewhere, but for
 the parts that never belong to an article: menus, headers and footers of the
 page, sidebars, notices, adverts, forms, scripts, styles and reader comments,
-which tags and class names tell. Names count on containers only. Where just a
-word of a longer name tells it, as in "social-history", the text decides.
+which tags and class names tell. Names count on containers only. Where a name may
+also be a subject, as "navigation" or "social-history", the text decides, and an
+element around the article stays whatever its name.
 
 Character references are decoded, white space inside a block becomes one
 space, and blocks are joined by a line break. Null and empty pages have the
@@ -22,6 +23,7 @@ empty text. Markup may be broken: missing end tags, cut-off pages.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -29,51 +31,70 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>|<[a-zA-Z!?/][^<>]*\Z|([^<]+|<)""", re.DOTALL)
-_ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
-_UNQUOTED_END = re.compile(r"""=\s*[^\s"']+\Z""")
+# Tags end as in browsers: a quote counts only where a value begins, and a tag or quote that nothing closes takes the rest of the page.
+_VALUE = r"""=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+"""
+_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|{_VALUE})*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)|([^<]++|<)""", re.DOTALL)
+_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|[^\s>]+))?""")
+_UNQUOTED_END = re.compile(r"""=\s*[^\s"'][^\s]*\Z""")
 _WORDS = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 
 # Elements whose content is not text of the page.
-_RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "object", "canvas"}
-_NEVER = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+_RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "object", "canvas", "annotation", "annotation-xml"}
+_NEVER = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s",
-           "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
+           "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br",
+           "math", "mfrac", "mi", "mn", "mo", "mover", "mroot", "mrow", "ms", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtext", "munder", "semantics"}
 _SECTIONS = {"html", "body", "main", "article", "section", "div", "td", "center"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-# Words in class, id or role that mark parts outside the article.
-_OUTSIDE = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "nav", "navbar", "navigation", "menu",
-            "breadcrumb", "breadcrumbs", "sidebar", "footer", "cookie", "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe", "share",
-            "sharing", "social", "related", "recommended", "comments", "comment", "disqus", "complementary", "contentinfo", "search", "alert"}
+# Words in class, id or role that mark parts outside the article: reader comments, other parts, and words that are also subjects of articles.
+_COMMENTS = {"comment", "comments", "disqus"}
+_PARTS = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "complementary", "consent",
+          "contentinfo", "cookie", "cookies", "footer", "modal", "newsletter", "notice", "popup", "promo", "recommended", "related", "share", "sharing",
+          "sidebar", "sponsor", "sponsored", "subscribe"}
+_SUBJECTS = {"menu", "nav", "navbar", "navigation", "search", "social"}
+_OUTSIDE = _COMMENTS | _PARTS | _SUBJECTS
+# Words that only say what kind of container a name like "comment-list" is for, or where it stands.
+_CONTAINERS = {"area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "icons", "inner", "items", "left", "links",
+               "list", "main", "page", "panel", "posts", "right", "section", "site", "stories", "thread", "top", "widget", "wrap", "wrapper"}
 # A start tag of the key ends an open element of the value.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def _outside(tag: str, attributes: str, inside_article: bool) -> bool | None:
-    """Whether an element holds no part of an article; None where only a word of a longer name says so."""
+# How an element stands to the article: part of it, to be told by its text, outside unless it holds the article, outside.
+PART, DOUBTFUL, UNLIKELY, OUTSIDE = range(4)
+
+
+def _standing(tag: str, attributes: str, inside_article: bool) -> int:
+    """How an element stands to the article, by its tag and names."""
     if tag in _NEVER or (tag == "header" and not inside_article):
-        return True
+        return OUTSIDE
     if tag in ("html", "body", "main", "article") or "=" not in attributes and "hidden" not in attributes.lower():
-        return False
+        return UNLIKELY if tag == "form" else PART
     found = {name.lower(): value.strip("\"'").lower() for name, value in reversed(_ATTRIBUTE.findall(attributes))}
     if "hidden" in found or found.get("aria-hidden") == "true":
-        return True
+        return OUTSIDE
     if tag in _INLINE or tag in _HEADINGS or tag in ("p", "pre"):
-        return False
-    names = " ".join(found.get(name, "") for name in ("class", "id", "role"))
-    if not _OUTSIDE.isdisjoint(names.split()):
-        return True
-    return False if inside_article or _OUTSIDE.isdisjoint(_WORDS.findall(names)) else None
-
-
-def _blocks(page: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, str]], list[int]]:
-    """Blocks of text outside the parts that never count, as (element, path, text), (parent, tag) of each element, and the doubtful elements."""
+        return PART
+    most = UNLIKELY if tag == "form" else PART
+    for name in " ".join(found.get(key, "") for key in ("class", "id", "role")).split():
+        words = set(_WORDS.findall(name))
+        if marks := words & _OUTSIDE:
+            if words - _OUTSIDE - _CONTAINERS:  # "social-history" may be a part of an article, "has-sidebar" may hold it
+                most = max(most, PART if inside_article else DOUBTFUL)
+            else:
+                most = max(most, OUTSIDE if marks & _COMMENTS else UNLIKELY if marks & _PARTS else DOUBTFUL)
+    return most
+
+
+def _blocks(page: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, str]], dict[int, int]]:
+    """Blocks of text but for parts surely outside, as (element, path, text), (parent, tag) of each element, and the standing of elements that isn't sure."""
     elements: list[tuple[int, str]] = [(-1, "")]
     paths: dict[tuple[int, str], int] = {}
     stack = [(0, "", 0, False)]  # element, tag, path, outside
-    blocks, doubtful, parts, at = [], [], [], 0
+    blocks, unsure, parts, at = [], {}, [], 0
+    opened = Counter()  # tags on the stack
 
     def close_block() -> None:
         if parts:
@@ -92,49 +113,64 @@ def _blocks(page: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, str]
         if not tag:
             continue
         tag = tag.lower()
-        if tag not in _INLINE:
+        if tag not in _INLINE and tag not in _RAW:
             close_block()
         elif tag == "br" and parts:
             parts.append((*parts[-1][:2], " "))
         if closing:
-            if any(open_tag == tag for _, open_tag, _, _ in stack):
-                while stack.pop()[1] != tag:
-                    pass
-        elif tag in ("svg", "math") and attributes.endswith("/") and not _UNQUOTED_END.search(attributes):
-            pass  # empty: these two may close themselves
+            while opened[tag]:
+                opened[last := stack.pop()[1]] -= 1
+                if last == tag:
+                    break
+        elif tag == "svg" and attributes.endswith("/") and not _UNQUOTED_END.search(attributes):
+            pass  # empty: it may close itself
         elif tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in _VOID and not attributes.rstrip().endswith("/"):
             if tag not in _INLINE:
-                ended = _ENDS.get(tag, set()) | {"p"}
-                for i in range(len(stack) - 1, 0, -1):
+                ended = [t for t in (*_ENDS.get(tag, ()), "p") if opened[t]]
+                for i in range(len(stack) - 1, 0, -1) if ended else ():
                     if stack[i][1] in ended:
+                        opened.subtract(x[1] for x in stack[i:])
                         del stack[i:]
                     elif stack[i][1] in _SECTIONS or stack[i][1] in ("ul", "ol", "table", "dl"):
                         break
             parent, _, path, outside = stack[-1]
             path = paths.setdefault((path, tag), len(paths) + 1)
-            inside_article = any(open_tag in ("article", "main") for _, open_tag, _, _ in stack)
-            found = _outside(tag, attributes, inside_article)
-            if found is None:
-                doubtful.append(len(elements))
-            stack.append((len(elements), tag, path, outside or bool(found)))
+            standing = _standing(tag, attributes, opened["article"] + opened["main"] > 0)
+            if standing in (DOUBTFUL, UNLIKELY):
+                unsure[len(elements)] = standing
+            stack.append((len(elements), tag, path, outside or standing == OUTSIDE))
+            opened[tag] += 1
             elements.append((parent, tag))
     close_block()
-    return blocks, elements, doubtful
+    return blocks, elements, unsure
 
 
-def _content_paths(blocks: list[tuple[int, int, str]]) -> set[int]:
-    """Paths whose smoothed text and punctuation ratios, multiplied, reach the page's threshold."""
+def _path_ratios(blocks: list[tuple[int, int, str]]) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """The paths, and the text and the punctuation of each by its number of blocks."""
     order = {path: i for i, path in enumerate(dict.fromkeys(b[1] for b in blocks))}
     sums = np.zeros((3, len(order)))
     for _, path, text in blocks:
         sums[:, order[path]] += (len(text), len(_PUNCTUATION.findall(text)), 1)
+    return list(order), sums[0] / sums[2], (sums[1] + 0.5) / sums[2]
+
+
+def _content_paths(blocks: list[tuple[int, int, str]], others: list[tuple[int, int, str]] = ()) -> set[int]:
+    """Paths whose smoothed text and punctuation ratios, multiplied, reach the page's threshold.
+
+    `others` don't count for the threshold; their paths are held against it one by one.
+    """
+    paths, text, punctuation = _path_ratios(blocks)
     smooth = lambda ratio: np.convolve(np.pad(ratio, 1, "edge"), (0.25, 0.5, 0.25), "valid")
-    fused = np.sqrt(smooth(sums[0] / sums[2]) * smooth((sums[1] + 0.5) / sums[2]))
+    fused = np.sqrt(smooth(text) * smooth(punctuation))
     threshold = min(fused.std() + fused.mean() / 2, fused.max())
-    return {path for path, i in order.items() if fused[i] >= threshold}
+    content = {path for path, ratio in zip(paths, fused) if ratio >= threshold}
+    if others:
+        more, text, punctuation = _path_ratios(others)
+        content |= {path for path, ratio in zip(more, np.sqrt(text * punctuation)) if ratio >= threshold and path not in paths}
+    return content
 
 
 def _within(elements: list[tuple[int, str]], roots: list[int]) -> np.ndarray:
@@ -153,29 +189,45 @@ def _block_of(elements: list[tuple[int, str]], element: int) -> int:
     return element
 
 
-def _without_doubtful(blocks: list[tuple[int, int, str]], elements: list[tuple[int, str]], doubtful: list[int]) -> list[tuple[int, int, str]]:
-    """The blocks, less those of doubtful elements that neither hold the page's title nor text like the rest of its content."""
+def _without_outside(blocks: list[tuple[int, int, str]], elements: list[tuple[int, str]], unsure: dict[int, int]) -> list[tuple[int, int, str]]:
+    """The blocks, less those of unsure elements that turn out to stand outside the article.
+
+    An element around the page's title or article, or around most of its text where
+    it has neither, is a frame and stays, but for one that only seems to be: an
+    unlikely element must also hold most of the text that reads like content. Of
+    the others, doubtful ones stay if most of their text reads like the rest of the
+    page's content.
+    """
     headings = [e for e in (_block_of(elements, block[0]) for block in blocks) if elements[e][1] in _HEADINGS]
     title = min(headings, key=lambda e: elements[e][1], default=None)
     end = list(range(1, len(elements) + 1))  # an element's parts follow it
     for element in range(len(elements) - 1, 0, -1):
         end[elements[element][0]] = max(end[elements[element][0]], end[element])
 
-    def lengths(blocks: list[tuple[int, int, str]]) -> dict[int, int]:
-        """Length of the text in each doubtful element."""
-        sums = np.zeros(len(elements) + 1, np.int64)
+    def held(weights: np.ndarray) -> dict[int, int]:
+        """Sum of the weights within each unsure element."""
+        sums = np.append(0, np.cumsum(weights))
+        return {e: sums[end[e]] - sums[e] for e in unsure}
+
+    def lengths(blocks: list[tuple[int, int, str]]) -> np.ndarray:
+        sums = np.zeros(len(elements), np.int64)
         for element, _, text in blocks:
-            sums[element + 1] += len(text)
-        sums = sums.cumsum()
-        return {e: sums[end[e]] - sums[e] for e in doubtful}
-
-    every, total = lengths(blocks), sum(len(text) for _, _, text in blocks)
-    doubtful = [e for e in doubtful if not (2 * every[e] > total if title is None else e <= title < end[e])]
-    doubted = _within(elements, doubtful)
-    content = _content_paths([b for b in blocks if not doubted[b[0]]] or blocks)
+            sums[element] += len(text)
+        return sums
+
+    total = lengths(blocks)
+    every, centre = held(total), np.array([e == title or tag in ("article", "main") for e, (_, tag) in enumerate(elements)])
+    around = held(centre)
+    frames = {e for e in unsure if (around[e] > 0 if centre.any() else 2 * every[e] > total.sum())}
+    apart = _within(elements, [e for e in unsure if e not in frames])
+    content = _content_paths([b for b in blocks if not apart[b[0]]] or blocks, [b for b in blocks if apart[b[0]]])
     like = lengths([b for b in blocks if b[1] in content])
-    outside = _within(elements, [e for e in doubtful if 2 * like[e] < every[e]])
-    return [b for b in blocks if not outside[b[0]]] or blocks
+    alike = held(like)
+    outside = [e for e, standing in unsure.items() if (
+        standing == UNLIKELY and (e not in frames or 2 * alike[e] <= like.sum()) or standing == DOUBTFUL and e not in frames and 2 * alike[e] < every[e]
+    )]
+    within = _within(elements, outside)
+    return [b for b in blocks if not within[b[0]]] or blocks
 
 
 def _article(blocks: list[tuple[int, int, str]], elements: list[tuple[int, str]]) -> list[int]:
@@ -214,9 +266,9 @@ def _article(blocks: list[tuple[int, int, str]], elements: list[tuple[int, str]]
 
 def main_text(page: str | None) -> str:
     """Main text of one page, its blocks joined by line breaks."""
-    blocks, elements, doubtful = _blocks(page or "")
-    if blocks and doubtful:
-        blocks = _without_doubtful(blocks, elements, doubtful)
+    blocks, elements, unsure = _blocks(page or "")
+    if blocks and unsure:
+        blocks = _without_outside(blocks, elements, unsure)
     if not blocks:
         return ""
     inside = _within(elements, _article(blocks, elements))

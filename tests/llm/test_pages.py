@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from html import unescape
 
 import pytest
@@ -28,6 +29,18 @@ PAGES = {
     f"<body><div class=has-sidebar><h1>A</h1><section id=history><p>{LONG}</p></section><section id=social-history><h2>B</h2><p>{LONG}</p></section><div class=related-posts><ul><li>C</ul></div></div>": f"A\n{LONG}\nB\n{LONG}",
     f"<body><div class=no-sidebar><p>{LONG}</p></div><div class=site-footer>Us</div>": LONG,
     f"<article><p>{LONG}</p><svg class='x' /><p>a</p><math/><p>b</p><svg href=/x/>no</svg><p>c</p><svg><path/>no</svg><p>End</p></article>": f"{LONG}\na\nb\nc\nEnd",
+    f"<body><form id=aspnet><div id=menu><a>Home</a></div><h1>A</h1><p>{LONG}</p><p>{LONG}</p></form></body>": f"A\n{LONG}\n{LONG}",
+    f"<body><form><p>{LONG}</p></form></body>": LONG,
+    f"<body><div class=social><article><h1>A</h1><p>{LONG}</p></article></div></body>": f"A\n{LONG}",
+    f"<body><div class=banner><article><h1>A</h1><p>{LONG}</p></article></div></body>": f"A\n{LONG}",
+    **{f"<article><h1>A</h1><p>{LONG}</p><div class={name}><p>{LONG}</p></div><p>End</p></article>": f"A\n{LONG}\nEnd"
+       for name in ("comment-list", "cookie-bar", "related-posts", "notice", "'x sponsored'", "newsletter-box")},
+    f"<article><h1>A</h1><p>{LONG}</p><div class=share-buttons><a>Mail</a> <a>Print</a></div></article>": f"A\n{LONG}",
+    f"<body><article><h1>A</h1><p>{LONG}</p></article><div class=comments-list>{f'<article><h3>Me</h3><p>{LONG}</p></article>' * 9}</div></body>": f"A\n{LONG}",
+    f"<article><h1>A</h1><p>{LONG}</p><section id=navigation><h2>B</h2><p>{LONG}</p></section><section class=search><p>{LONG}</p></section></article>": f"A\n{LONG}\nB\n{LONG}\n{LONG}",
+    f"<article><p>{LONG} Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> hold, <svg><text>no</text></svg>so.</p></article>": f"{LONG} Let x=1 hold, so.",
+    f"<article><p class=\"lead\"\">{LONG}</p><p>It <a title=it's href=x>was</a> a <b class='x'>dog's</b> day</p></article>": f"{LONG}\nIt was a dog's day",
+    f"<article><p>{LONG}</p><p>a <a href=\"x>b</a> c</p><p>d": f"{LONG}\na",
     "<p>only": "only",
     f"<article><script>if (a < b) '<p>no</p>'</script><style>p</style><!-- <p>no</p> --><p>{LONG} 1 &lt; 2 &eacute;</p": f"{LONG} 1 < 2 é",
     "": "",
@@ -42,6 +55,13 @@ def test_small_pages(page):
     assert main_text(page) == PAGES[page]
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a href='", "<b>", "<div>", "<p x=", "</p", "<!-", "<li><b>", "<script>", "<div class=menu>a"])
+def test_broken_markup_takes_no_longer(part):
+    began = time.process_time()
+    main_text(f"<article><p>{LONG}</p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 5
+
+
 def test_stored_pages(spark, sf01):
     pages = spark.read.parquet(f"{sf01}/pages.parquet")
     found = {r.page_id: r for r in page_texts(pages.withColumn("text", F.lit(1))).collect()}
