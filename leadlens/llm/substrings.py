@@ -40,7 +40,8 @@ LENGTH = 200
 GRAM = 20
 #: Different stretches of one anchor that a suffix array takes, and bytes that it aims at.
 GROUP, BUCKET_BYTES = 5_000, 1 << 21
-_PIECE = 1 << 20
+#: Bytes that are winnowed at once: few enough for a processor's own memory. A stretch ends where a piece does.
+_PIECE = 1 << 16
 _ALL_BYTES = W.byte_table(b"", lower=False)
 
 
@@ -51,7 +52,8 @@ def _stretches(texts: pa.Array, length: int, maybe: KeyFilter | None) -> pa.Arra
         part = data[low : low + _PIECE + length - 1]
         if len(part) < length:
             break
-        grams = W.run_codes(_ALL_BYTES[part], np.arange(len(part) - GRAM + 1), np.arange(GRAM, len(part) + 1))
+        codes_of = _ALL_BYTES[part]
+        grams = W.window_codes(codes_of, GRAM)
         anchor = W.least_in_window(grams, length - GRAM + 1)
         ends = offsets[1:][(offsets[1:] > low) & (offsets[1:] < low + len(part))] - low
         crossing = np.zeros(len(part) + 1, np.int32)
@@ -66,7 +68,7 @@ def _stretches(texts: pa.Array, length: int, maybe: KeyFilter | None) -> pa.Arra
         if maybe is not None:
             hit = maybe(codes)
             begin, end, codes = begin[hit], end[hit], codes[hit]
-        found.append((codes, W.run_codes(_ALL_BYTES[part], begin, end), begin + low, end + low))
+        found.append((codes, W.run_codes(codes_of, begin, end), begin + low, end + low))
     codes, content, begin, end = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64))
     text = np.searchsorted(offsets, begin, "right") - 1
     rows = pa.StructArray.from_arrays(

@@ -65,6 +65,14 @@ def run_codes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * _powers(_ODD_INVERSE, len(items) + 1)[starts])
 
 
+def window_codes(items: np.ndarray, width: int) -> np.ndarray:
+    """Code of every run of `width` items, as run_codes gives it."""
+    count = max(0, len(items) - width + 1)
+    sums = np.zeros(len(items) + 1, np.uint64)
+    np.cumsum(items * _powers(_ODD, len(items)), out=sums[1:])
+    return mix((sums[width : width + count] - sums[:count]) * _powers(_ODD_INVERSE, count))
+
+
 @dataclass
 class Words:
     """The words of some texts, one after the other.
@@ -150,7 +158,10 @@ def least_in_window(codes: np.ndarray, width: int) -> np.ndarray:
         return np.zeros(0, np.int64)
     low = np.uint64((1 << 24) - 1)
     place = np.arange(len(codes), dtype=np.uint64)
-    least, reach = (codes & ~low) | (low - (place & low)), 1
+    place &= low
+    np.subtract(low, place, out=place)
+    place |= codes & ~low
+    least, reach = place, 1
     while 2 * reach <= width:
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
     if reach < width:
