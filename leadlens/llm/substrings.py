@@ -39,7 +39,7 @@ from leadlens.llm.keys import ROW_KEY, KeyFilter, texts_of, with_row_key
 LENGTH = 200
 GRAM = 20
 #: Different stretches of one anchor that a suffix array takes, and bytes that it aims at.
-GROUP, BUCKET_BYTES = 5_000, 1 << 21
+GROUP, BUCKET_BYTES = 5_000, 1 << 19
 #: Bytes that are winnowed at once: few enough for a processor's own memory. A stretch ends where a piece does.
 _PIECE = 1 << 16
 _ALL_BYTES = W.byte_table(b"", lower=False)
@@ -86,18 +86,31 @@ def _stretches_column(length: int, maybe: KeyFilter | None = None) -> Column:
     return F.explode(stretches("text")).alias("s")
 
 
+def _dense_ranks(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Rank of each key, a whole number of at most `bits` bits, among the distinct ones."""
+    place_bits = len(keys).bit_length()
+    if bits + place_bits <= 63:  # sorting keys and their places as one number is much faster than sorting places by key
+        together = np.sort((keys << place_bits) | np.arange(len(keys)))
+        order, keys = together & ((1 << place_bits) - 1), together >> place_bits
+    else:
+        order = np.argsort(keys)
+        keys = keys[order]
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(np.append(False, keys[1:] != keys[:-1])[: len(keys)])
+    return ranks
+
+
 def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
     """Rank of every suffix by its first `depth` bytes, by prefix doubling. Equal beginnings have equal ranks."""
-    padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
-    keys = np.zeros(len(data), np.uint64)
-    width = min(8, depth)
+    width = min(5, depth)
+    padded, keys = np.append(data, np.zeros(width, np.uint8)).astype(np.int64), np.zeros(len(data), np.int64)
     for i in range(width):
-        keys = (keys << np.uint64(8)) | padded[i : i + len(data)]
-    ranks = np.unique(keys, return_inverse=True)[1]
+        keys = (keys << 8) | padded[i : i + len(data)]
+    ranks = _dense_ranks(keys, 8 * width)
     while width < depth:
         step = min(width, depth - width)
-        after = np.append(ranks[step:] + 1, np.zeros(min(step, len(ranks)), ranks.dtype))
-        ranks = np.unique(ranks * (len(data) + 1) + after, return_inverse=True)[1]
+        after = np.append(ranks[step:] + 1, np.zeros(min(step, len(ranks)), np.int64))
+        ranks = _dense_ranks(ranks * (len(data) + 1) + after, 2 * (len(data) + 1).bit_length())
         width += step
     return ranks
 
