@@ -15,11 +15,13 @@ documents, so few pairs are ever compared:
    as make sure that partners meet: that replication covers the boundaries.
 4. In each region the point with the fewest shingles of its own is the pivot.
    All others are compared with it, which settles most links.
-5. Regions that still hold several components are joined recursively: two
-   points are compared only if their distances to the pivot, by the triangle
-   inequality on the parts inside and outside of it, leave room for a link, and
-   if the parities of their shingles, which differ in at most as many places as
-   the sets do, allow one.
+5. Regions that still hold several components are joined recursively. Points
+   of equal size and distance to the pivot form a ring. Two rings are joined only
+   if these distances, by the triangle inequality on the parts inside and outside
+   of the pivot, leave room for a link, so a line that very many documents share
+   brings no pairs about. Two points of such rings are compared only if the
+   parities of their shingles, which differ in at most as many places as the sets
+   do, allow a link.
 
 No step pairs up a group of copies: they are one point, or linked through a
 pivot. Sets are compared by 64-bit codes of shingles. Documents without words,
@@ -124,6 +126,19 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _rings_with_room(rows: DataFrame) -> DataFrame:
+    """Pairs of rings (region, ring_x, ring_y) whose points can link and aren't all in one component yet."""
+    rings = rows.groupBy("region", "ring").agg(
+        *[F.first(c).alias(c) for c in ("n", "within", "outside")], F.min("group").alias("least"), F.max("group").alias("most")
+    )
+    x, y = rings.alias("x"), rings.alias("y")
+    room = F.least("x.within", "y.within") + F.greatest(F.lit(0), F.least("x.outside", "y.outside"))
+    several = ~((F.col("x.least") == F.col("x.most")) & (F.col("y.least") == F.col("y.most")) & (F.col("x.least") == F.col("y.least")))
+    return x.join(
+        y, (F.col("x.region") == F.col("y.region")) & (F.col("x.ring") <= F.col("y.ring")) & several & (180 * room >= 80 * (F.col("x.n") + F.col("y.n")))
+    ).select("x.region", F.col("x.ring").alias("ring_x"), F.col("y.ring").alias("ring_y"))
+
+
 def similar_points(docs: DataFrame, outlines: DataFrame, size: int = SHINGLE) -> DataFrame:
     """Links (a, b) between points that connect the same components as all links do."""
     shared = outlines.select(F.explode("near").alias("shingle"), "point").groupBy("shingle").agg(F.min("point").alias("p"), F.max("point").alias("q")).filter("p <> q")
@@ -153,15 +168,18 @@ def similar_points(docs: DataFrame, outlines: DataFrame, size: int = SHINGLE) ->
         .select("region", "point", "n", group, F.coalesce("common", "n").alias("within"), (F.col("n") - F.coalesce("common", "n") - F.col("own")).alias("outside"))
     )
     mixed = open_rows.groupBy("region").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g <> h").select("region")
-    open_rows = materialize(open_rows.join(mixed, "region").join(sets.select("point", "parity"), "point"))
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    room = F.least("x.within", "y.within") + F.greatest(F.lit(0), F.least("x.outside", "y.outside"))
+    open_rows = materialize(open_rows.join(mixed, "region").withColumn("ring", F.xxhash64("n", "within", "outside")))
+    met = materialize(_rings_with_room(open_rows))
+    # Points whose ring meets no other leave before the parities of their sets are fetched.
+    rings = met.select("region", F.explode(F.array("ring_x", "ring_y")).alias("ring")).distinct()
+    near = materialize(open_rows.join(rings, ["region", "ring"], "left_semi").select("region", "ring", "point", "n", "group").join(sets.select("point", "parity"), "point"))
+    x, y = near.withColumnRenamed("ring", "ring_x").alias("x"), near.withColumnRenamed("ring", "ring_y").alias("y")
     apart = sum(F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(_PARITY_WORDS))
-    rest = x.join(
-        y,
-        (F.col("x.region") == F.col("y.region")) & (F.col("x.point") < F.col("y.point")) & (F.col("x.group") != F.col("y.group"))
-        & (180 * room >= 80 * (F.col("x.n") + F.col("y.n"))) & (9 * apart <= F.col("x.n") + F.col("y.n")),
-    ).select(F.col("x.point").alias("a"), F.col("y.point").alias("b")).distinct()
+    pairs = x.join(met, ["region", "ring_x"]).join(y, ["region", "ring_y"]).filter(
+        (F.col("x.group") != F.col("y.group")) & ((F.col("ring_x") != F.col("ring_y")) | (F.col("x.point") < F.col("y.point")))
+        & (9 * apart <= F.col("x.n") + F.col("y.n"))
+    )
+    rest = pairs.select(F.least("x.point", "y.point").alias("a"), F.greatest("x.point", "y.point").alias("b")).distinct()
     return linked.unionByName(_compare(rest, sets).filter("links").select("a", "b"))
 
 

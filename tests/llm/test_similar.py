@@ -66,3 +66,12 @@ def test_matches_all_pairs(spark, seed):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_a_common_line_brings_no_pairs_about(spark):
+    """Ten thousand made-up documents share a line, and a few are near copies of others."""
+    line = " ".join(f"line{i}" for i in range(25))
+    own = lambda i: " ".join(f"w{i}x{j}" for j in range(5))
+    rows = [(i, f"{line} {own(i)}") for i in range(10_000)] + [(20_000 + i, f"{line} {own(i)} more") for i in range(5)]
+    found = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i % 20_000 for i, _ in rows}
