@@ -25,8 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     it sees) and small stars (it hangs itself and its smaller neighbours there)
     keep components apart and whole and shrink them to stars around their
     least nodes, in a number of rounds that grows slowly even for long chains.
-    Nodes with many links meet in grouped minimums, which are aggregated before
-    the shuffle, and in joins that adaptive execution splits. Every round is
+    Grouped minimums are aggregated before the shuffle. The join that follows
+    reads the links of one node in one task, row by row. Every round is
     checkpointed. Links with a null end are dropped; a link to itself keeps a
     node in the result.
     """
