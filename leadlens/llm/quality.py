@@ -159,7 +159,8 @@ def log_weight(ratios: np.ndarray, column: str = "text") -> Column:
     def weight(texts: pa.Array) -> pa.Array:
         return W.by_chunk(weigh, texts)
 
-    return weight(column)
+    # Declared so, it is evaluated once a row, where a filter on it would otherwise have it evaluated again.
+    return weight.asNondeterministic()(column)
 
 
 def gumbel(*columns: str, seed: int = 0) -> Column:
