@@ -10,13 +10,13 @@ in them. Neighbouring runs with one anchor form a stretch, the seed extended to
 both sides as far as it is the least. Then, from coarse to fine:
 
 1. Anchors that occur in one document only are dropped.
-2. Where all stretches at an anchor are equal, the first document keeps its
-   copy and the others lose theirs whole.
-3. Where they differ, equal stretches are settled likewise, and only the first
-   copy of each is compared run by run with the other ones at that anchor.
+2. Of equal stretches, the first document keeps its copy and the others lose
+   theirs whole.
+3. Where stretches at an anchor differ, the first copies of each are compared run
+   by run.
 
-Large groups of copies collapse in step 2 and 3 by partial aggregates; no step
-pairs documents. Bit tables of fixed size keep unshared anchors and unaffected
+Large groups of copies collapse in step 2 by partial aggregates; no step pairs
+documents. Bit tables of fixed size keep unshared anchors and unaffected
 texts out of the shuffles, and the joins decide.
 
 Null and empty texts have no words. A null id counts as the largest id, and
@@ -134,18 +134,20 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> D
     every = with_row_key(docs, F.explode(_stretches_column(window, gram)).alias("s")).select("row_id", "s.anchor", "s.content")
     shared = every.groupBy("anchor").agg(
         F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id"), (F.min("content") != F.max("content")).alias("mixed")
-    ).filter("first_id < last_id")
+    ).filter("first_id < last_id").select("anchor", "mixed")
     shared = materialize(shared)
     found = with_row_key(docs, F.explode(_stretches_column(window, gram, KeyFilter(shared, "anchor", 25))).alias("s"))
-    found = materialize(found.select(*ROW_KEY, "s.*").join(shared, "anchor").filter("mixed or row_id > first_id").drop("anchor", "last_id"))
+    found = materialize(found.select(*ROW_KEY, "s.*"))
 
-    mixed = found.filter("mixed").drop("first_id", "mixed")
     # First copies are found by content and document, and struck off the list of all copies document by document, so a
     # content that very many documents share is never one task's work.
-    firsts = mixed.groupBy("content").agg(F.min("row_id").alias("row_id"))
-    first_copies = materialize(mixed.join(firsts, ["content", "row_id"], "left_semi").select(*ROW_KEY, "start", "end"))
-    copies = mixed.select(*ROW_KEY, "start", "end", F.lit(True).alias("later")).unionByName(first_copies.withColumn("later", F.lit(False)))
+    firsts = found.groupBy("content").agg(F.min("row_id").alias("row_id"))
+    first_copies = materialize(found.join(firsts, ["content", "row_id"], "left_semi").select(*ROW_KEY, "anchor", "start", "end"))
+    copies = found.select(*ROW_KEY, "start", "end", F.lit(True).alias("later")).unionByName(
+        first_copies.drop("anchor").withColumn("later", F.lit(False))
+    )
     later_copies = copies.groupBy(*ROW_KEY, "start", "end").agg(F.min("later").alias("later")).filter("later").drop("later")
+    first_copies = first_copies.join(shared.filter("mixed"), "anchor", "left_semi")
     open_spans = first_copies.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     runs = materialize(
         texts_of(docs, open_spans).select(*ROW_KEY, F.explode(_runs_column(window)).alias("run")).select(*ROW_KEY, "run.*")
@@ -153,8 +155,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> D
     known = runs.groupBy("code").agg(F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id")).filter("first_id < last_id")
     known = materialize(known)  # a join of stored rows can split a code that very many runs share
     return (
-        found.filter("not mixed").select(*ROW_KEY, "start", "end")
-        .unionByName(later_copies)
+        later_copies
         .unionByName(runs.join(known, "code").filter("row_id > first_id").select(*ROW_KEY, "start", (F.col("start") + window).alias("end")))
     )
 
