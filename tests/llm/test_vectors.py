@@ -55,6 +55,29 @@ def test_links_and_components(spark, block):
     assert sum(a == b for a, b in zip(found, truth)) >= 0.9 * len(truth)
 
 
+@pytest.mark.parametrize("most_pivots", [4, 16])
+def test_long_lists(spark, most_pivots):
+    """Few pivots for many vectors: lists are split by the second pivot and then into blocks, and nothing counts twice."""
+    rows = generated(7)
+    found = near_copies(spark.createDataFrame(rows, ROWS).repartition(3), block=20, most_pivots=most_pivots).collect()
+    found = sorted(((1 << 63) - 1 if r.vec_id is None else r.vec_id, r.n_links, r.component_id, r.kept) for r in found)
+    truth = expected(rows)
+    assert all(n <= m for (_, n, _, _), (_, m, _, _) in zip(found, truth))
+    assert sum(r[1] for r in found) >= 0.97 * sum(r[1] for r in truth)
+
+
+def test_every_length_is_indexed(spark):
+    rng = random.Random(4)
+    rows = []
+    for length in (3, 24, 50):
+        for _ in range(40):
+            base = [rng.gauss(0, 1) for _ in range(length)]
+            rows += [(len(rows), base, 0, "p"), (len(rows) + 1, [x * 2 + rng.gauss(0, 0.01) for x in base], 0, "p")]
+    found = {r.vec_id: r for r in near_copies(spark.createDataFrame(rows, ROWS)).collect()}
+    assert all(found[i].n_links >= 1 and found[i].component_id <= i - i % 2 for i in found)
+    assert all(len(rows[i][1]) == len(rows[r.component_id][1]) for i, r in found.items())
+
+
 @pytest.mark.parametrize("size", [1, 2, 300])
 def test_one_group_of_near_copies(spark, size):
     rng = random.Random(size)
