@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from leadlens.operators import changes, cleaning, identity
 from leadlens.plans import jobs
@@ -92,13 +95,23 @@ def test_identity_clusters_match_union_find(spark, odd):
     assert any(size > 2 for _, size in got.values())
 
 
+def test_large_identity_cluster_stays_spread(spark, by_key, monkeypatch):
+    """Made-up leads: 4,000 with one email, 1,000 without any contact."""
+    monkeypatch.setattr("leadlens.functions.joins.CROWDED", 500)
+    clean = spark.range(1, 5001).select(
+        F.col("id").alias("lead_id"), F.lit(None).cast("string").alias("customer_phone"),
+        F.when(F.col("id") <= 4000, F.lit("desk@example.org")).alias("customer_email"),
+    )
+    got = identity.lead_identity_clusters(clean).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.lead_id: (r.cluster_id, r.cluster_size) for r in got} == {i: (1, 4000) if i <= 4000 else (i, 1) for i in range(1, 5001)}
+    assert max(Counter(r.task for r in got).values()) < 1500
+
+
 def test_identity_chain_links_transitively(spark):
     # Made-up contacts: A-B share a phone, B-C share an email, D stands alone.
     from leads_fixture import lead_frame
 
     base = lead_frame(spark, subset=[10, 11, 22, 23])
-    from pyspark.sql import functions as F
-
     df = base.withColumn(
         "customer_phone",
         F.when(F.col("lead_id").isin(10, 11), F.lit("+52 (998) 123-4567")).otherwise(F.col("lead_id").cast("string")),
