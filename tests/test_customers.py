@@ -55,6 +55,23 @@ def test_first_touch_and_master_records(spark, sf01, odd):
             assert r.closers == len({x.odoo_salesperson for x in leads if x.disposition is None and x.was_handed_off and x.odoo_salesperson})
 
 
+def _one_large_customer(spark, tmp_path, monkeypatch):
+    """A folder of made-up leads: 300 from one customer, of which the 200th was won, and 20 from customers of their own."""
+    monkeypatch.setattr("leadlens.functions.joins.CROWDED", 50)
+    one = {"customer_email": "desk@example.org", "source": "web"}
+    changes = [{**one, "source": "walk_in", "odoo_won": True} if i == 199 else one for i in range(300)]
+    changes += [{"customer_email": f"own{i}@example.org", "source": "web"} for i in range(20)]
+    made_up(spark, [{"customer_phone": "998", "odoo_won": False, "was_handed_off": False, **c} for c in changes]).write.parquet(str(tmp_path / "lead_report.parquet"))
+    return str(tmp_path)
+
+
+def test_master_record_of_a_large_customer(spark, by_key, tmp_path, monkeypatch):
+    got = jobs.customer_master(spark, _one_large_customer(spark, tmp_path, monkeypatch)).collect()
+    assert {r.customer_id: (r.leads, r.won, r.email) for r in got} == {
+        1: (300, 1, "desk@example.org"), **{301 + i: (1, 0, f"own{i}@example.org") for i in range(20)}
+    }
+
+
 def test_dealing_is_one_after_another(spark, monkeypatch):
     monkeypatch.setattr(dealing, "PLACES", 4)
     rng = random.Random(6)
