@@ -72,6 +72,11 @@ def test_master_record_of_a_large_customer(spark, by_key, tmp_path, monkeypatch)
     }
 
 
+def test_first_touch_of_a_large_customer(spark, by_key, tmp_path, monkeypatch):
+    got = jobs.first_touch_sales(spark, _one_large_customer(spark, tmp_path, monkeypatch)).collect()
+    assert sorted((r.won_source is not None, r.persons, r.leads, r.handed_off) for r in got) == [(False, 20, 20, 0), (True, 1, 300, 0)]
+
+
 def test_dealing_is_one_after_another(spark, monkeypatch):
     monkeypatch.setattr(dealing, "PLACES", 4)
     rng = random.Random(6)
