@@ -86,7 +86,12 @@ def _no_counts() -> list[np.ndarray]:
 
 
 def _as_row(sums: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([part.tobytes()]) for part in sums], ["docs", "counts", "labelled"])
+    """Counts are mostly small or zero, so a row of them takes a fraction of the tables' 20 MB when compressed."""
+    return pa.record_batch([pa.array([pa.compress(part.tobytes(), "zstd", asbytes=True)]) for part in sums], ["docs", "counts", "labelled"])
+
+
+def _from_row(value: pa.Scalar, like: np.ndarray) -> np.ndarray:
+    return np.frombuffer(pa.decompress(value.as_buffer(), like.nbytes, "zstd"), like.dtype)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,14 +119,14 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, column in zip(sums, batch.columns):
             for value in column:
-                part += np.frombuffer(value.as_buffer(), part.dtype)
+                part += _from_row(value, part)
     yield _as_row(sums)
 
 
 def _log_ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The log ratios that the summed counts give."""
     for batch in _add_up(batches):
-        docs, raw, labelled = (np.frombuffer(column[0].as_buffer(), part.dtype) for column, part in zip(batch.columns, _no_counts()))
+        docs, raw, labelled = (_from_row(column[0], part) for column, part in zip(batch.columns, _no_counts()))
         (every, target, *others), (like, *unlike) = docs, labelled.reshape(KINDS, -1).astype(np.int64)
         if target:
             ratios = np.log((like + SMOOTHING) / (raw * (target / every) + SMOOTHING))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from leadlens.llm.quality import fit_log_ratios, kth_largest, log_weight, select_like_target
+from leadlens.llm.quality import _add_up, _count, _from_row, _no_counts, fit_log_ratios, kth_largest, log_weight, select_like_target
 
 DOCS = "doc_id long, text string, doc string, log_weight int"
 LABELS = "doc_id long, quality int, toxic int"
@@ -75,3 +76,13 @@ def test_kth_largest(spark):
     rows = spark.createDataFrame([(v,) for v in values], "v double")
     for k in (1, 2, 100, 2500, 4999, 5000):
         assert kth_largest(rows.select(F.col("v")), "v", k, bins=16) == sorted(values, reverse=True)[k - 1]
+
+
+def test_counts_of_few_documents_take_little_room():
+    """Tasks exchange their counts, and several rows of them are held at once."""
+    rows = list(_count(iter([pa.record_batch([pa.array(["a few words", None]), pa.array([1, 0], pa.int32())], ["text", "kind"])])))
+    assert sum(len(c[0].as_py()) for c in rows[0].columns) < 100_000
+    (twice,) = _add_up(iter(rows + rows))
+    docs, counts, labelled = (_from_row(c[0], like) for c, like in zip(twice.columns, _no_counts()))
+    assert docs.tolist() == [4, 2, 0, 0]
+    assert counts.sum() == labelled.sum() > 0
